@@ -161,8 +161,8 @@ SELECT nom_bus_eff_ts, epoch_ms(nom_bus_eff_ts) AS epoch_ms,
 FROM load_log"""
 
 LOAD_LOG_CURRENT_SQL = r"""
-SELECT lower(trim(logl_tbl_nm, ' ' || chr(9) || chr(13) || chr(10))) AS table_name, asset_cd,
-       arg_max(appl_id, (sys_eff_ts, appl_id, src_publ_ts)) AS appl_id,
-       max(sys_eff_ts) AS sys_eff_ts,
-       arg_max(src_publ_ts, (sys_eff_ts, appl_id, src_publ_ts)) AS src_publ_ts
-FROM load_log GROUP BY ALL"""
+SELECT lower(trim(logl_tbl_nm, ' ' || chr(9) || chr(13) || chr(10))) AS table_name, asset_cd, appl_id, sys_eff_ts,
+       src_publ_ts
+FROM load_log
+QUALIFY row_number() OVER (PARTITION BY lower(trim(logl_tbl_nm, ' ' || chr(9) || chr(13) || chr(10))), asset_cd
+                           ORDER BY sys_eff_ts DESC, appl_id DESC, src_publ_ts DESC NULLS LAST) = 1"""

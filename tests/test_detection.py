@@ -20,5 +20,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf01, name, job, sql):
-    assert_matches_sql(job(spark, sf01), sql, sf01)
+def test_matches_reference_sql(spark, tables_dir, name, job, sql):
+    assert_matches_sql(job(spark, tables_dir), sql, tables_dir)
