@@ -21,6 +21,13 @@ REQUEST_PREFIX = (
     r"^[ \t\r\n]*([^ ]+) ([^ ]+) ([^ ]+) \[(\d{2}/(?:" + MONTHS + r")/\d{4}:\d{2}:\d{2}:\d{2}) ([+-]\d{4})\]"
 )
 
+# The same prefix captured whole, from the client to the closing bracket, so
+# one regex evaluation per line suffices: the fields sit at fixed places in
+# the short capture (time text ends 8 characters, zone 1 character before its end).
+REQUEST_HEAD = (
+    r"^[ \t\r\n]*([^ ]+ [^ ]+ [^ ]+ \[\d{2}/(?:" + MONTHS + r")/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4}\])"
+)
+
 # The same shape with any 20 characters as the time, for cutting the time text
 # out before validating it.  Groups: 4 time text, 5 zone text.
 BRACKETED_TIME = r"^[ \t\r\n]*([^ ]+) ([^ ]+) ([^ ]+) \[(.{20}) ([+-]\d{4})\]"
@@ -50,6 +57,42 @@ def local_time_as_utc(time_text: Column) -> Column:
     return F.try_to_timestamp(F.concat(time_text, F.lit(" +0000")), F.lit(LOG_TIME_FORMAT + " Z"))
 
 
+def head_client(head: Column) -> Column:
+    """The client field of a captured request head."""
+    return F.substring_index(head, " ", 1)
+
+
+def head_time_text(head: Column) -> Column:
+    """The ``dd/MMM/yyyy:HH:mm:ss`` text of a captured request head."""
+    return F.substring(head, -27, 20)
+
+
+def head_zone_text(head: Column) -> Column:
+    """The ``+hhmm`` zone text of a captured request head."""
+    return F.substring(head, -6, 5)
+
+
+def wall_clock_as_utc(time_text: Column) -> Column:
+    """A shape-checked ``dd/MMM/yyyy:HH:mm:ss`` text as a UTC instant; NULL for impossible times.
+
+    Built from integer fields instead of a pattern parser, which is several
+    times faster per row.  Day 30 of February, hour 24 or second 60 give NULL.
+    """
+    def field(start: int, length: int) -> Column:
+        return F.substring(time_text, start, length).try_cast("int")
+
+    month = ((F.instr(F.lit(MONTHS.replace("|", "")), F.substring(time_text, 4, 3)) + 2) / 3).cast("int")
+    second = field(19, 2)
+    made = F.try_make_timestamp(field(8, 4), month, field(1, 2), field(13, 2), field(16, 2), second, F.lit("UTC"))
+    return F.when(second < 60, made)
+
+
+def head_time_to_utc(head: Column) -> Column:
+    """The request time of a captured head as a whole-second UTC instant (local minus offset)."""
+    local = wall_clock_as_utc(head_time_text(head))
+    return F.timestamp_seconds(F.unix_seconds(local) - zone_offset_seconds(head_zone_text(head)).cast("long"))
+
+
 def zone_offset_seconds(zone_text: Column) -> Column:
     """Seconds east of UTC for a ``+hhmm`` / ``-hhmm`` zone text."""
     sign = F.when(F.substring(zone_text, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))

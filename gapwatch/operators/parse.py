@@ -15,7 +15,9 @@ from gapwatch.functions.logline import (
     BLANK_LINE,
     BRACKETED_TIME,
     MONTHS,
-    REQUEST_PREFIX,
+    REQUEST_HEAD,
+    head_client,
+    head_time_to_utc,
     log_time_to_utc,
 )
 
@@ -25,6 +27,14 @@ REJECT_BAD_TIME = "bad_time"
 REJECT_MALFORMED = "malformed"
 
 
+def _heads(lines: DataFrame, extra: list[str]) -> DataFrame:
+    """Lines with the captured request head (one regex evaluation) and its UTC time."""
+    captured = lines.select("file_name", "line_no", *extra,
+                            F.regexp_extract(F.col("value"), REQUEST_HEAD, 1).alias("_head"))
+    return captured.select("file_name", "line_no", *extra, "_head",
+                           F.when(F.col("_head") != "", head_time_to_utc(F.col("_head"))).alias("_ts"))
+
+
 def classify_lines(lines: DataFrame, keep_value: bool = False) -> DataFrame:
     """Every input line with its parse outcome, copies included.
 
@@ -32,25 +42,22 @@ def classify_lines(lines: DataFrame, keep_value: bool = False) -> DataFrame:
     ``keep_value``).  ``reason`` is NULL for a parsed request, else one of
     blank, bad_time, malformed; the request columns are NULL for rejects.
     """
+    heads = _heads(lines, ["value"])
     line = F.col("value")
-    client = F.regexp_extract(line, REQUEST_PREFIX, 1)
-    local_text = F.regexp_extract(line, REQUEST_PREFIX, 4)
-    zone_text = F.regexp_extract(line, REQUEST_PREFIX, 5)
-    bracket_zone = F.regexp_extract(line, BRACKETED_TIME, 5)
-    event_ts = F.when(client != "", log_time_to_utc(local_text, zone_text))
+    parsed = F.col("_ts").isNotNull()
     reason = (
-        F.when(event_ts.isNotNull(), F.lit(None).cast("string"))
+        F.when(parsed, F.lit(None).cast("string"))
         .when(line.rlike(BLANK_LINE), F.lit(REJECT_BLANK))
-        .when(bracket_zone != "", F.lit(REJECT_BAD_TIME))
+        .when(line.rlike(BRACKETED_TIME), F.lit(REJECT_BAD_TIME))
         .otherwise(F.lit(REJECT_MALFORMED))
     )
-    return lines.select(
+    return heads.select(
         "file_name",
         "line_no",
-        F.when(event_ts.isNotNull(), client).alias("ip_address"),
-        event_ts.alias("event_ts"),
+        F.when(parsed, head_client(F.col("_head"))).alias("ip_address"),
+        F.col("_ts").alias("event_ts"),
         reason.alias("reason"),
-        *([F.col("value")] if keep_value else []),
+        *([line] if keep_value else []),
     )
 
 
@@ -59,10 +66,16 @@ def parse_requests(lines: DataFrame, distinct: bool = True) -> DataFrame:
 
     ``event_ts`` is the local time minus the zone offset, a whole-second UTC
     instant; ``ip_address`` is the client exactly as written.  With
-    ``distinct`` (the default) copies of a line are removed; callers that
-    aggregate per line number anyway may skip that shuffle.
+    ``distinct`` (the default) copies of a line are removed.
+
+    Each line is matched by one regular expression.  Valid lines are kept by
+    exploding a one-element array rather than by a filter: a filter would be
+    pushed below the projection and evaluate the parse a second time.
     """
-    parsed = classify_lines(lines).where(F.col("reason").isNull()).drop("reason")
+    heads = _heads(lines, [])
+    request = F.struct(head_client(F.col("_head")).alias("ip_address"), F.col("_ts").alias("event_ts"))
+    kept = heads.select("file_name", "line_no", F.explode(F.when(F.col("_ts").isNotNull(), F.array(request))).alias("r"))
+    parsed = kept.select("file_name", "line_no", "r.ip_address", "r.event_ts")
     # Copies of a line are exact, so their parses are equal: a plain distinct
     # removes them with a hash aggregate that combines map-side.
     return parsed.distinct() if distinct else parsed
