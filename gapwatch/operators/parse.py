@@ -27,6 +27,17 @@ REJECT_BAD_TIME = "bad_time"
 REJECT_MALFORMED = "malformed"
 
 
+def keep_where(df: DataFrame, keys: list[str], condition, fields: list) -> DataFrame:
+    """``keys`` and ``fields`` of the rows where ``condition`` holds.
+
+    Expressed as the explosion of a one-element array instead of a filter, so
+    the optimizer cannot push the condition below the projection that
+    computes it, which would evaluate expensive parsing twice per row.
+    """
+    kept = df.select(*keys, F.explode(F.when(condition, F.array(F.struct(*fields)))).alias("_kept"))
+    return kept.select(*keys, "_kept.*")
+
+
 def _heads(lines: DataFrame, extra: list[str]) -> DataFrame:
     """Lines with the captured request head (one regex evaluation) and its UTC time."""
     captured = lines.select("file_name", "line_no", *extra,
@@ -73,9 +84,8 @@ def parse_requests(lines: DataFrame, distinct: bool = True) -> DataFrame:
     pushed below the projection and evaluate the parse a second time.
     """
     heads = _heads(lines, [])
-    request = F.struct(head_client(F.col("_head")).alias("ip_address"), F.col("_ts").alias("event_ts"))
-    kept = heads.select("file_name", "line_no", F.explode(F.when(F.col("_ts").isNotNull(), F.array(request))).alias("r"))
-    parsed = kept.select("file_name", "line_no", "r.ip_address", "r.event_ts")
+    parsed = keep_where(heads, ["file_name", "line_no"], F.col("_ts").isNotNull(),
+                        [head_client(F.col("_head")).alias("ip_address"), F.col("_ts").alias("event_ts")])
     # Copies of a line are exact, so their parses are equal: a plain distinct
     # removes them with a hash aggregate that combines map-side.
     return parsed.distinct() if distinct else parsed
@@ -83,24 +93,17 @@ def parse_requests(lines: DataFrame, distinct: bool = True) -> DataFrame:
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Lines that did not parse: ``(file_name, line_no, value, reason)``, one per line."""
-    return (
-        classify_lines(lines, keep_value=True)
-        .where(F.col("reason").isNotNull())
-        .select("file_name", "line_no", "value", "reason")
-        .distinct()
-    )
+    classified = classify_lines(lines, keep_value=True)
+    rejects = keep_where(classified, ["file_name", "line_no"], F.col("reason").isNotNull(),
+                         [F.col("value"), F.col("reason")])
+    return rejects.distinct()
 
 
 def reject_line_report(lines: DataFrame) -> DataFrame:
     """Rejected lines per file and reason: ``(file_name, reason, lines)``."""
-    return (
-        classify_lines(lines)
-        .where(F.col("reason").isNotNull())
-        .select("file_name", "line_no", "reason")
-        .distinct()
-        .groupBy("file_name", "reason")
-        .agg(F.count(F.lit(1)).alias("lines"))
-    )
+    classified = classify_lines(lines)
+    rejects = keep_where(classified, ["file_name", "line_no"], F.col("reason").isNotNull(), [F.col("reason")])
+    return rejects.distinct().groupBy("file_name", "reason").agg(F.count(F.lit(1)).alias("lines"))
 
 
 def extract_time_text(lines: DataFrame) -> DataFrame:

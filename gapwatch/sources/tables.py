@@ -243,7 +243,11 @@ def materialize(df: DataFrame) -> DataFrame:
     from gapwatch.session import shared_dir
 
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Persist first: the checkpoint write would otherwise compute the plan again.
+    cached = df.persist()
+    cut = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return cut
 
 
 def schema_probe(spark: SparkSession, query: str, args: dict | None = None) -> DataFrame:
