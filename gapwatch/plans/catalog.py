@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from gapwatch.plans.detection import requests
+from gapwatch.plans.detection import PARSED_REQUESTS_SQL, requests
 from gapwatch.schemas import HISTORY
 from gapwatch.session import workspace, workspace_database
 from gapwatch.sources import tables as TB
@@ -201,3 +201,46 @@ def load_audit_log(spark: SparkSession, folder: str, target_database: str = "web
     written = TB.read_table(spark, log).join(row.select("appl_id", "sys_eff_ts", "logl_tbl_nm"),
                                              ["appl_id", "sys_eff_ts", "logl_tbl_nm"], "left_semi")
     return written.select(F.lit(log.database).alias("log_database"), *(f.name for f in log.schema.fields))
+
+
+# Reference SQL (DuckDB dialect): each table's contents after its job.
+
+STORED_HISTORY_SQL = "SELECT ip_address, event_ts, file_name FROM request_history"
+
+HISTORY_PLUS_REQUESTS_SQL = "WITH " + PARSED_REQUESTS_SQL + """
+SELECT ip_address, event_ts, file_name FROM request_history
+UNION ALL SELECT ip_address, event_ts, file_name FROM requests"""
+
+OVERWRITTEN_BY_REQUESTS_SQL = "WITH " + PARSED_REQUESTS_SQL + "SELECT ip_address, event_ts, file_name FROM requests"
+
+PARTITION_OVERWRITE_SQL = "WITH " + PARSED_REQUESTS_SQL + """,
+new_rows AS (SELECT ip_address, event_ts, file_name FROM requests
+             WHERE file_name IN (SELECT file_name FROM request_history))
+SELECT * FROM new_rows
+UNION ALL SELECT ip_address, event_ts, file_name FROM request_history
+WHERE file_name NOT IN (SELECT file_name FROM new_rows)"""
+
+AUDITED_HISTORY_LOAD_SQL = "WITH " + PARSED_REQUESTS_SQL + """
+SELECT ip_address, event_ts, file_name FROM requests
+UNION ALL SELECT ip_address, event_ts, file_name FROM request_history
+WHERE file_name NOT IN (SELECT file_name FROM requests)"""
+
+PARTITION_DROP_SQL = """
+SELECT ip_address, event_ts, file_name FROM request_history
+WHERE file_name <> (SELECT min(file_name) FROM request_history)"""
+
+PARTITION_RENAME_SQL = """
+SELECT ip_address, event_ts,
+       CASE WHEN ends_with(file_name, ' (copy).log') THEN left(file_name, length(file_name) - 11) || '.log'
+            ELSE file_name END AS file_name
+FROM request_history"""
+
+TABLE_CREATE_PARTITIONED_SQL = "SELECT file_name, count(*) AS rows FROM request_history GROUP BY ALL"
+
+RETIRE_OLD_HISTORY_SQL = r"""
+SELECT file_name, count(*) AS rows FROM request_history
+WHERE try_strptime(regexp_extract(file_name, '^.*(?:^|[^0-9])([0-9]{8})(?:[^0-9]|$)', 1), '%Y%m%d') IS NULL
+   OR try_strptime(regexp_extract(file_name, '^.*(?:^|[^0-9])([0-9]{8})(?:[^0-9]|$)', 1), '%Y%m%d') >= DATE '2024-03-06'
+GROUP BY ALL"""
+
+TABLE_TRUNCATE_SQL = "SELECT ip_address, event_ts, file_name FROM request_history WHERE false"

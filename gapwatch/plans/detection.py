@@ -99,7 +99,7 @@ def file_gap_summary(spark: SparkSession, folder: str, threshold: int = DEFAULT_
 # tables, registered as views under their table names.  Used by the tests.
 
 # Requests parsed from the log lines: one per distinct (file_name, line_no).
-PARSED_REQUESTS_SQL = r"""
+REQUESTS_SQL = r"""
 lines AS (SELECT DISTINCT file_name, line_no, value FROM access_lines),
 matched AS (
   SELECT file_name, line_no,
@@ -111,7 +111,11 @@ requests AS (
   SELECT file_name, line_no, ip_address,
          try_strptime(time_text || ' ' || zone_text, '%d/%b/%Y:%H:%M:%S %z') AS event_ts
   FROM matched
-  WHERE ip_address <> '' AND try_strptime(time_text || ' ' || zone_text, '%d/%b/%Y:%H:%M:%S %z') IS NOT NULL),
+  WHERE ip_address <> '' AND try_strptime(time_text || ' ' || zone_text, '%d/%b/%Y:%H:%M:%S %z') IS NOT NULL)
+"""
+
+# Gaps per file and client over the parsed requests.
+GAPS_SQL = """
 gaps AS (
   SELECT file_name, ip_address, event_ts,
          lag(event_ts) OVER (PARTITION BY file_name, ip_address ORDER BY event_ts) AS prev_ts,
@@ -119,6 +123,8 @@ gaps AS (
   FROM requests)
 """
 
+PARSED_REQUESTS_SQL = REQUESTS_SQL + "," + GAPS_SQL
+
 FLAGGED_IPS_SQL = "WITH " + PARSED_REQUESTS_SQL + "SELECT DISTINCT ip_address FROM gaps WHERE gap_s > 8"
 
 BURST_IPS_AT_MOST_SQL = "WITH " + PARSED_REQUESTS_SQL + "SELECT DISTINCT ip_address FROM gaps WHERE gap_s <= 8"
