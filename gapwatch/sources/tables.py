@@ -184,6 +184,18 @@ def append_query(spark: SparkSession, spec: TableSpec, query: str, audit: LoadAu
     write_audit(spark, spec.database, audit)
 
 
+def overwrite_partitions(spec: TableSpec, df: DataFrame) -> None:
+    """Replace the partitions of ``spec`` present in ``df`` (matched by name); others stay.
+
+    The overwrite mode is set on the session that owns ``df``: inside a
+    streaming ``foreachBatch`` that is the stream's own session, and a mode
+    set elsewhere would leave the write static and clear every partition.
+    """
+    rows = conform(df, spec.schema)
+    with session_conf(rows.sparkSession, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+        rows.write.insertInto(spec.qualified, overwrite=True)
+
+
 def overwrite(spark: SparkSession, spec: TableSpec, df: DataFrame, audit: LoadAudit) -> None:
     """Replace the rows of a table with ``df`` (matched by name), then write one audit row.
 
@@ -193,8 +205,7 @@ def overwrite(spark: SparkSession, spec: TableSpec, df: DataFrame, audit: LoadAu
     rows = conform(df, spec.schema)
     if _reads_location(rows, table_location(spark, spec)):
         rows = rows.checkpoint(eager=True)
-    with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-        rows.write.insertInto(spec.qualified, overwrite=True)
+    overwrite_partitions(spec, rows)
     write_audit(spark, spec.database, audit)
 
 
