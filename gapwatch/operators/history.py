@@ -44,15 +44,19 @@ def usable(history: DataFrame) -> DataFrame:
     )
 
 
-def for_files(history: DataFrame, batch: DataFrame) -> DataFrame:
+def for_files(history: DataFrame, batch: DataFrame, broadcast_max_files: int | None = None) -> DataFrame:
     """History rows of exactly the files named in ``batch`` (every file, not just the first).
 
-    A left semi join on the batch's distinct file names: the name side is
-    small, so adaptive execution broadcasts it, and on a table partitioned by
-    file name dynamic partition pruning skips the other files entirely.
+    A left semi join on the batch's distinct file names.  Adaptive execution
+    broadcasts the name side at run time when it is small, and on a table
+    partitioned by file name dynamic partition pruning skips the other files.
+    With ``broadcast_max_files`` the names are counted first and hinted for
+    broadcast only when there are at most that many.
     """
-    return history.join(batch.select("file_name").distinct(), "file_name", "left_semi").select(
-        "ip_address", "event_ts", "file_name")
+    names = batch.select("file_name").distinct()
+    if broadcast_max_files is not None and names.count() <= broadcast_max_files:
+        names = F.broadcast(names)
+    return history.join(names, "file_name", "left_semi").select("ip_address", "event_ts", "file_name")
 
 
 def with_history(requests: DataFrame, history: DataFrame) -> DataFrame:

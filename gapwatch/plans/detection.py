@@ -24,9 +24,21 @@ def requests(spark: SparkSession, folder: str) -> DataFrame:
     return parse.parse_requests(access_lines(spark, folder))
 
 
+def requests_with_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed requests with redelivered copies of a line still present.
+
+    Enough wherever only distinct request seconds matter: a copy adds a gap of
+    0, which never exceeds a threshold of 0 or more, and leaves the distinct
+    seconds unchanged.  Skipping the copy removal saves a shuffle of the
+    largest table.
+    """
+    return parse.parse_requests(access_lines(spark, folder), distinct=False)
+
+
 def flagged_ips(spark: SparkSession, folder: str, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """Addresses with a request gap strictly above ``threshold`` seconds in some log file."""
-    return gaps.flagged_ips(requests(spark, folder), threshold)
+    source = requests_with_copies(spark, folder) if threshold >= 0 else requests(spark, folder)
+    return gaps.flagged_ips(source, threshold)
 
 
 def burst_ips_at_most(spark: SparkSession, folder: str, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:

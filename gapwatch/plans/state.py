@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gapwatch.operators import gaps, history
+from gapwatch.operators import history
+from gapwatch.plans import detection
 from gapwatch.plans.detection import PARSED_REQUESTS_SQL, requests
 from gapwatch.schemas import HISTORY
 from gapwatch.sources.parquet import read_table
@@ -29,13 +30,13 @@ def typed_view(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_flagged(spark: SparkSession, folder: str, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """Earlier flagged addresses plus those flagged by this run's log lines, each once."""
-    new = gaps.flagged_ips(requests(spark, folder), threshold)
+    new = detection.flagged_ips(spark, folder, threshold)
     return history.merge_flagged(read_table(spark, folder, "flagged_list"), new)
 
 
 def new_flags_only(spark: SparkSession, folder: str, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """Addresses flagged by this run that the earlier list does not hold yet."""
-    new = gaps.flagged_ips(requests(spark, folder), threshold)
+    new = detection.flagged_ips(spark, folder, threshold)
     return history.new_flags_only(read_table(spark, folder, "flagged_list"), new)
 
 

@@ -240,9 +240,16 @@ def compute_statistics(spark: SparkSession, spec: TableSpec, values: dict | None
         spark.sql(f"ANALYZE TABLE {spec.qualified} COMPUTE STATISTICS")
 
 
-def cached_view(df: DataFrame, name: str, storage_level=None, broadcast: bool = False) -> DataFrame:
-    """Register ``df`` as temp view ``name``, optionally broadcast-hinted and persisted."""
-    view = F.broadcast(df) if broadcast else df
+def cached_view(df: DataFrame, name: str, storage_level=None, broadcast_max_rows: int | None = None) -> DataFrame:
+    """Register ``df`` as temp view ``name``, optionally broadcast-hinted and persisted.
+
+    The broadcast hint is applied only after counting ``df`` and finding at
+    most ``broadcast_max_rows`` rows, so a view that grows with the data is
+    never shipped whole to every executor.
+    """
+    view = df
+    if broadcast_max_rows is not None and df.count() <= broadcast_max_rows:
+        view = F.broadcast(df)
     if storage_level is not None:
         view = view.persist(storage_level)
     view.createOrReplaceTempView(name)
