@@ -17,6 +17,7 @@ import datetime as dt
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -141,9 +142,18 @@ def session_conf(spark: SparkSession, key: str, value: str):
             spark.conf.set(key, previous)
 
 
+def _normal_path(path: str) -> str:
+    """A path without its scheme and with single slashes, for comparing locations."""
+    if ":" in path.split("/", 1)[0]:
+        path = path.split(":", 1)[1]
+    while "//" in path:
+        path = path.replace("//", "/")
+    return path.rstrip("/")
+
+
 def _reads_location(df: DataFrame, location: str) -> bool:
-    prefix = location.rstrip("/") + "/"
-    return any(path.startswith(prefix) for path in df.inputFiles())
+    prefix = _normal_path(location) + "/"
+    return any(_normal_path(path).startswith(prefix) for path in df.inputFiles())
 
 
 def log_spec(target_database: str) -> TableSpec:
@@ -204,8 +214,14 @@ def overwrite(spark: SparkSession, spec: TableSpec, df: DataFrame, audit: LoadAu
     """
     rows = conform(df, spec.schema)
     if _reads_location(rows, table_location(spark, spec)):
-        rows = rows.checkpoint(eager=True)
-    overwrite_partitions(spec, rows)
+        rows = materialize(rows)
+    try:
+        overwrite_partitions(spec, rows)
+    except AnalysisException as error:
+        # Refused at analysis, before any file is touched: cut the plan and retry.
+        if "UNSUPPORTED_OVERWRITE" not in str(error):
+            raise
+        overwrite_partitions(spec, materialize(rows))
     write_audit(spark, spec.database, audit)
 
 
