@@ -57,6 +57,11 @@ def local_time_as_utc(time_text: Column) -> Column:
     return F.try_to_timestamp(F.concat(time_text, F.lit(" +0000")), F.lit(LOG_TIME_FORMAT + " Z"))
 
 
+def request_head(value: Column) -> Column:
+    """The request head of a line (client to closing bracket), or '' when the line has none."""
+    return F.regexp_extract(value, REQUEST_HEAD, 1)
+
+
 def head_client(head: Column) -> Column:
     """The client field of a captured request head."""
     return F.substring_index(head, " ", 1)

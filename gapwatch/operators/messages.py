@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapwatch.functions.logline import LINE_WHITESPACE, MONTHS, local_time_as_utc, render_log_time
+from gapwatch.functions.logline import LINE_WHITESPACE, MONTHS, render_log_time, wall_clock_as_utc
 from gapwatch.operators.ordering import number_within
 
 POSITION = ["topic", "partition", "offset"]
@@ -126,7 +126,7 @@ def decode_objects(messages: DataFrame) -> DataFrame:
 
     ip = F.btrim(F.try_variant_get(F.col("_obj"), "$.ipAddress", "string"), F.lit(LINE_WHITESPACE))
     date_text = F.btrim(F.try_variant_get(F.col("_obj"), "$.dateDs", "string"), F.lit(LINE_WHITESPACE))
-    event_ts = F.when(date_text.rlike(WIRE_TIME_SHAPE), local_time_as_utc(date_text))
+    event_ts = F.when(date_text.rlike(WIRE_TIME_SHAPE), wall_clock_as_utc(date_text))
     reason = (
         F.when(~is_string("ipAddress") | (ip == ""), F.lit("bad_address"))
         .when(~is_string("dateDs") | event_ts.isNull(), F.lit("bad_time"))

@@ -15,10 +15,10 @@ from gapwatch.functions.logline import (
     BLANK_LINE,
     BRACKETED_TIME,
     MONTHS,
-    REQUEST_HEAD,
     head_client,
     head_time_to_utc,
     log_time_to_utc,
+    request_head,
 )
 
 # Reject reasons, in the order they are tested.
@@ -41,7 +41,7 @@ def keep_where(df: DataFrame, keys: list[str], condition, fields: list) -> DataF
 def _heads(lines: DataFrame, extra: list[str]) -> DataFrame:
     """Lines with the captured request head (one regex evaluation) and its UTC time."""
     captured = lines.select("file_name", "line_no", *extra,
-                            F.regexp_extract(F.col("value"), REQUEST_HEAD, 1).alias("_head"))
+                            request_head(F.col("value")).alias("_head"))
     return captured.select("file_name", "line_no", *extra, "_head",
                            F.when(F.col("_head") != "", head_time_to_utc(F.col("_head"))).alias("_ts"))
 

@@ -16,6 +16,7 @@ DEFAULT_THRESHOLD = 8
 
 
 def access_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw log lines ``(file_name, line_no, value)``."""
     return read_table(spark, folder, "access_lines").select("file_name", "line_no", "value")
 
 
