@@ -73,19 +73,26 @@ def pack_in_line_order(requests: DataFrame, size: int = 20, block_lines: int = 6
 def pack_in_time_order(requests: DataFrame, size: int = 20) -> DataFrame:
     """Messages of ``size`` requests per file ordered by time, then address.
 
-    Input ``(ip_address, event_ts, file_name)``; repeats are kept.  Rows are
-    numbered in per-second blocks, so a file's requests are spread over tasks.
+    Input ``(ip_address, event_ts, file_name)``; repeats are kept.  Equal rows
+    are first counted (combining map-side), then numbered in per-second
+    blocks, so neither a flooding client nor a large file lands in one task;
+    the copies are expanded again only when the messages are built.
     """
     if size < 1:
         raise ValueError("size must be at least 1")
+    distinct_rows = requests.groupBy("file_name", "event_ts", "ip_address").agg(F.count(F.lit(1)).alias("copies"))
     numbered = number_within(
-        requests.select("file_name", "event_ts", "ip_address",
-                        wire_json(F.col("ip_address"), F.col("event_ts"), F.col("file_name")).alias("json")),
-        ["file_name"],
-        ["event_ts", "ip_address"],
-        F.unix_seconds(F.col("event_ts")),
+        distinct_rows, ["file_name"], ["event_ts", "ip_address"], F.unix_seconds(F.col("event_ts")), weight="copies")
+    copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("_copy")
+    expanded = numbered.select("file_name", "ip_address", "event_ts", "pos", copy)
+    return _assemble(
+        expanded.select(
+            "file_name",
+            (F.col("pos") + F.col("_copy")).alias("pos"),
+            wire_json(F.col("ip_address"), F.col("event_ts"), F.col("file_name")).alias("json"),
+        ),
+        size,
     )
-    return _assemble(numbered.select("file_name", "pos", "json"), size)
 
 
 def distinct_positions(messages: DataFrame) -> DataFrame:

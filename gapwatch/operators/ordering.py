@@ -18,21 +18,25 @@ def number_within(
     order_cols: list[str],
     block: Column,
     pos_col: str = "pos",
+    weight: str | None = None,
 ) -> DataFrame:
     """Add ``pos_col``: the 0-based position of each row in its group by ``order_cols``.
 
     ``block`` must not decrease along ``order_cols`` within a group (for
     example ``line_no div 65536`` or the second of a timestamp).  Rows tied on
-    ``order_cols`` get distinct positions in an unspecified order.
+    ``order_cols`` get distinct positions in an unspecified order.  With
+    ``weight``, a row stands for that many consecutive positions and
+    ``pos_col`` is the first of them.
     """
+    size = F.col(weight) if weight else F.lit(1)
     blocked = df.withColumn("_block", block)
-    counts = blocked.groupBy(*group_cols, "_block").agg(F.count(F.lit(1)).alias("_rows"))
+    counts = blocked.groupBy(*group_cols, "_block").agg(F.sum(size).alias("_rows"))
     before = Window.partitionBy(*group_cols).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select(*group_cols, "_block", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
-    inner = Window.partitionBy(*group_cols, "_block").orderBy(*order_cols)
+    inner = Window.partitionBy(*group_cols, "_block").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
     return (
         blocked.join(starts, [*group_cols, "_block"])
-        .withColumn(pos_col, (F.col("_start") + F.row_number().over(inner) - 1).cast("long"))
+        .withColumn(pos_col, (F.col("_start") + F.coalesce(F.sum(size).over(inner), F.lit(0))).cast("long"))
         .drop("_block", "_start")
     )
 
