@@ -244,3 +244,5 @@ WHERE try_strptime(regexp_extract(file_name, '^.*(?:^|[^0-9])([0-9]{8})(?:[^0-9]
 GROUP BY ALL"""
 
 TABLE_TRUNCATE_SQL = "SELECT ip_address, event_ts, file_name FROM request_history WHERE false"
+
+TABLE_DROP_SQL = "SELECT false AS table_exists, CAST(0 AS BIGINT) AS data_left"

@@ -166,3 +166,111 @@ SELECT lower(trim(logl_tbl_nm, ' ' || chr(9) || chr(13) || chr(10))) AS table_na
 FROM load_log
 QUALIFY row_number() OVER (PARTITION BY lower(trim(logl_tbl_nm, ' ' || chr(9) || chr(13) || chr(10))), asset_cd
                            ORDER BY sys_eff_ts DESC, appl_id DESC, src_publ_ts DESC NULLS LAST) = 1"""
+
+# Load-event messages with their validity, by JSON type checks (DuckDB dialect).
+LOAD_EVENT_CHECKS_SQL = """
+events AS (
+  SELECT DISTINCT "partition", "offset", CASE WHEN coalesce(json_valid(value), false) THEN value END AS value
+  FROM control_messages WHERE topic = 'load-events'),
+typed AS (SELECT "partition", "offset", value, coalesce(json_type(value) = 'OBJECT', false) AS is_object FROM events),
+checked AS (
+  SELECT "partition", "offset", value,
+         is_object
+         AND json_type(value, '$.action') = 'VARCHAR' AND json_type(value, '$.eventType') = 'VARCHAR'
+         AND json_type(value, '$.status') = 'VARCHAR'
+         AND json_type(value, '$.ts') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+         AND try_cast(trunc(CAST(json_extract(value, '$.ts') AS DOUBLE)) AS BIGINT) IS NOT NULL
+         AND json_type(value, '$.payload') = 'OBJECT'
+         AND json_type(value, '$.payload.batchTable') = 'VARCHAR' AND json_type(value, '$.payload.client') = 'VARCHAR'
+         AND json_type(value, '$.payload.kafkaPiggyBack') = 'VARCHAR'
+         AND json_type(value, '$.payload.layoutName') = 'VARCHAR' AND json_type(value, '$.payload.runId') = 'VARCHAR'
+         AND json_type(value, '$.payload.tabToValidate') = 'VARCHAR'
+         AND json_type(value, '$.payload.targetSchema') = 'VARCHAR' AS ok
+  FROM typed)
+"""
+
+# ts of a JSON number, truncated toward zero (exact for integers, through a double otherwise).
+_TS_SQL = """CASE WHEN json_type(value, '$.ts') IN ('BIGINT', 'UBIGINT') THEN try_cast(json_extract(value, '$.ts') AS BIGINT)
+     ELSE try_cast(trunc(CAST(json_extract(value, '$.ts') AS DOUBLE)) AS BIGINT) END"""
+
+LOAD_EVENT_DECODE_SQL = "WITH " + LOAD_EVENT_CHECKS_SQL + """
+SELECT "partition", "offset", coalesce(ok, false) AS is_valid,
+       CASE WHEN ok THEN json_extract_string(value, '$.action') END AS action,
+       CASE WHEN ok THEN json_extract_string(value, '$.eventType') END AS event_type,
+       CASE WHEN ok THEN json_extract_string(value, '$.status') END AS status,
+       CASE WHEN ok THEN """ + _TS_SQL + """ END AS ts,
+       CASE WHEN ok THEN json_extract_string(value, '$.payload.runId') END AS run_id
+FROM checked"""
+
+LOAD_EVENT_INTAKE_SQL = "WITH " + LOAD_EVENT_CHECKS_SQL + """
+SELECT "partition", "offset", json_extract_string(value, '$.action') AS action,
+       json_extract_string(value, '$.eventType') AS eventType, json_extract_string(value, '$.status') AS status,
+       """ + _TS_SQL + """ AS ts,
+       {'batchTable': json_extract_string(value, '$.payload.batchTable'),
+        'client': json_extract_string(value, '$.payload.client'),
+        'kafkaPiggyBack': json_extract_string(value, '$.payload.kafkaPiggyBack'),
+        'layoutName': json_extract_string(value, '$.payload.layoutName'),
+        'runId': json_extract_string(value, '$.payload.runId'),
+        'tabToValidate': json_extract_string(value, '$.payload.tabToValidate'),
+        'targetSchema': json_extract_string(value, '$.payload.targetSchema')} AS payload
+FROM checked WHERE ok"""
+
+JSON_FIELDS_LENIENT_SQL = """
+WITH events AS (
+  SELECT DISTINCT "partition", "offset", CASE WHEN coalesce(json_valid(value), false) THEN value END AS value
+  FROM control_messages WHERE topic = 'load-events'),
+typed AS (SELECT "partition", "offset", value, coalesce(json_type(value) = 'OBJECT', false) AS is_object FROM events),
+numbers AS (
+  SELECT "partition", "offset", value, is_object,
+         CASE WHEN is_object AND json_type(value, '$.ts') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN """ + _TS_SQL + """ END AS ts
+  FROM typed)
+SELECT "partition", "offset",
+       CASE WHEN is_object AND json_type(value, '$.status') = 'VARCHAR' THEN json_extract_string(value, '$.status') END
+         AS status,
+       CASE WHEN ts BETWEEN -2147483648 AND 2147483647 THEN CAST(ts AS INTEGER) END AS ts_int,
+       CASE WHEN abs(ts) <= 9223372036854775 THEN make_timestamp(ts * 1000)::TIMESTAMPTZ END AS ts_time
+FROM numbers"""
+
+BATCH_RECORD_ROUNDTRIP_SQL = """
+WITH records AS (
+  SELECT DISTINCT "partition", "offset", CASE WHEN coalesce(json_valid(value), false) THEN value END AS value
+  FROM control_messages WHERE topic = 'batch-ids'),
+checked AS (
+  SELECT *, coalesce(json_type(value) = 'OBJECT', false)
+            AND json_type(value, '$.src_impl_pit_id') = 'VARCHAR' AND json_type(value, '$.src_proc_pit_id') = 'VARCHAR'
+            AND json_type(value, '$.data_typ_shrt_nm') = 'VARCHAR'
+            AND json_type(value, '$.impl_btch_pit_id') = 'VARCHAR' AS ok
+  FROM records)
+SELECT "partition", "offset",
+       json_extract_string(value, '$.src_impl_pit_id') AS src_impl_pit_id,
+       json_extract_string(value, '$.src_proc_pit_id') AS src_proc_pit_id,
+       json_extract_string(value, '$.data_typ_shrt_nm') AS data_typ_shrt_nm,
+       json_extract_string(value, '$.impl_btch_pit_id') AS impl_btch_pit_id,
+       json_object('src_impl_pit_id', json_extract_string(value, '$.src_impl_pit_id'),
+                   'src_proc_pit_id', json_extract_string(value, '$.src_proc_pit_id'),
+                   'data_typ_shrt_nm', json_extract_string(value, '$.data_typ_shrt_nm'),
+                   'impl_btch_pit_id', json_extract_string(value, '$.impl_btch_pit_id'))::VARCHAR AS json
+FROM checked WHERE ok"""
+
+LOAD_EVENT_ENCODE_SQL = "WITH " + LOAD_EVENT_CHECKS_SQL + """
+SELECT "partition", "offset",
+       json_object('action', json_extract_string(value, '$.action'),
+                   'eventType', json_extract_string(value, '$.eventType'),
+                   'status', json_extract_string(value, '$.status'),
+                   'ts', """ + _TS_SQL + """,
+                   'payload', json_object(
+                       'batchTable', json_extract_string(value, '$.payload.batchTable'),
+                       'client', json_extract_string(value, '$.payload.client'),
+                       'kafkaPiggyBack', json_extract_string(value, '$.payload.kafkaPiggyBack'),
+                       'layoutName', json_extract_string(value, '$.payload.layoutName'),
+                       'runId', json_extract_string(value, '$.payload.runId'),
+                       'tabToValidate', json_extract_string(value, '$.payload.tabToValidate'),
+                       'targetSchema', json_extract_string(value, '$.payload.targetSchema')))::VARCHAR AS json
+FROM checked WHERE ok"""
+
+JSON_ENCODE_NULLS_SQL = """
+SELECT json_object('logl_tbl_nm', logl_tbl_nm, 'data_contxt_cd', data_contxt_cd, 'appl_id', appl_id,
+                   'nom_bus_eff_ts', epoch_ms(nom_bus_eff_ts), 'nom_bus_expry_ts', epoch_ms(nom_bus_expry_ts),
+                   'src_publ_ts', epoch_ms(src_publ_ts), 'sys_eff_ts', epoch_ms(sys_eff_ts),
+                   'asset_cd', asset_cd)::VARCHAR AS json
+FROM load_log"""

@@ -173,3 +173,5 @@ SELECT l.file_name, l.lines, coalesce(p.requests, 0) AS requests, l.lines - coal
        coalesce(p.clients, 0) AS clients, coalesce(p.gaps, 0) AS gaps,
        coalesce(p.violations, 0) AS violations, coalesce(p.flagged_clients, 0) AS flagged_clients
 FROM per_file_lines l LEFT JOIN per_file p USING (file_name)"""
+
+SCHEMA_PROBE_SQL = "WITH " + PARSED_REQUESTS_SQL + "SELECT file_name, ip_address, event_ts, gap_s FROM gaps WHERE false"
