@@ -13,14 +13,6 @@ from pyspark.sql import functions as F
 # English month abbreviations as written in access logs, case-sensitive.
 MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
 
-# The request prefix of a line after leading white space: client, ident and
-# user (non-space runs), then the bracketed local time and zone.  Matching
-# past leading white space instead of trimming avoids copying long lines.
-# Groups: 1 client, 4 local time, 5 zone.
-REQUEST_PREFIX = (
-    r"^[ \t\r\n]*([^ ]+) ([^ ]+) ([^ ]+) \[(\d{2}/(?:" + MONTHS + r")/\d{4}:\d{2}:\d{2}:\d{2}) ([+-]\d{4})\]"
-)
-
 # The same prefix captured whole, from the client to the closing bracket, so
 # one regex evaluation per line suffices: the fields sit at fixed places in
 # the short capture (time text ends 8 characters, zone 1 character before its end).
@@ -42,21 +34,6 @@ LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss"
 LINE_WHITESPACE = " \t\r\n"
 
 
-def trim_line(value: Column) -> Column:
-    """The line without leading and trailing space, tab, CR and LF."""
-    return F.btrim(value, F.lit(LINE_WHITESPACE))
-
-
-def local_time_as_utc(time_text: Column) -> Column:
-    """Read ``dd/MMM/yyyy:HH:mm:ss`` as a UTC instant; NULL for impossible dates.
-
-    The explicit ``+0000`` keeps the result independent of the session zone.
-    Month names are validated by the caller's pattern; the parser itself would
-    accept any case.
-    """
-    return F.try_to_timestamp(F.concat(time_text, F.lit(" +0000")), F.lit(LOG_TIME_FORMAT + " Z"))
-
-
 def request_head(value: Column) -> Column:
     """The request head of a line (client to closing bracket), or '' when the line has none."""
     return F.regexp_extract(value, REQUEST_HEAD, 1)
@@ -94,8 +71,7 @@ def wall_clock_as_utc(time_text: Column) -> Column:
 
 def head_time_to_utc(head: Column) -> Column:
     """The request time of a captured head as a whole-second UTC instant (local minus offset)."""
-    local = wall_clock_as_utc(head_time_text(head))
-    return F.timestamp_seconds(F.unix_seconds(local) - zone_offset_seconds(head_zone_text(head)).cast("long"))
+    return log_time_to_utc(head_time_text(head), head_zone_text(head))
 
 
 def zone_offset_seconds(zone_text: Column) -> Column:
@@ -107,8 +83,8 @@ def zone_offset_seconds(zone_text: Column) -> Column:
 
 
 def log_time_to_utc(time_text: Column, zone_text: Column) -> Column:
-    """Local log time and zone to a whole-second UTC instant (local minus offset)."""
-    local = local_time_as_utc(time_text)
+    """A shape-checked local log time and its zone as a whole-second UTC instant (local minus offset)."""
+    local = wall_clock_as_utc(time_text)
     return F.timestamp_seconds(F.unix_seconds(local) - zone_offset_seconds(zone_text).cast("long"))
 
 

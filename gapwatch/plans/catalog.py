@@ -148,11 +148,19 @@ def table_overwrite(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def partition_overwrite(spark: SparkSession, folder: str) -> DataFrame:
-    """Replace only the file partitions present in the new rows; others keep their rows."""
+    """Replace only the file partitions present in a query's result; others keep their rows.
+
+    The query selects the parsed requests of files already in stored history.
+    """
     spec = stored_history(spark, folder, "part_overwrite", partitioned=True)
-    known = read_table(spark, folder, "request_history").select("file_name").distinct()
-    new = requests(spark, folder).join(known, "file_name", "left_semi")
-    TB.overwrite(spark, spec, new, HISTORY_AUDIT)
+    new_view, known_view = f"new_requests_{spec.database}", f"known_history_{spec.database}"
+    requests(spark, folder).createOrReplaceTempView(new_view)
+    read_table(spark, folder, "request_history").createOrReplaceTempView(known_view)
+    query = (f"SELECT ip_address, event_ts, file_name FROM {new_view} "
+             f"WHERE file_name IN (SELECT file_name FROM {known_view})")
+    TB.overwrite_partitions_query(spark, spec, query, HISTORY_AUDIT)
+    spark.catalog.dropTempView(new_view)
+    spark.catalog.dropTempView(known_view)
     return TB.read_table(spark, spec)
 
 

@@ -18,9 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-ENVELOPE_COLUMNS = ["value", "topic", "partition", "offset"]
-
-
 def envelope(messages: DataFrame) -> DataFrame:
     """Messages as the envelope, value as text, each position once."""
     return messages.select(
