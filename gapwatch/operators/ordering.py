@@ -29,7 +29,9 @@ def number_within(
     ``pos_col`` is the first of them.
     """
     size = F.col(weight) if weight else F.lit(1)
-    blocked = df.withColumn("_block", block)
+    # One shuffle by block serves the block totals, the join and the window,
+    # so the input is computed once and its shuffle output is reused.
+    blocked = df.withColumn("_block", block).repartition(*group_cols, "_block")
     counts = blocked.groupBy(*group_cols, "_block").agg(F.sum(size).alias("_rows"))
     before = Window.partitionBy(*group_cols).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select(*group_cols, "_block", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))

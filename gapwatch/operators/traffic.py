@@ -67,11 +67,15 @@ def late_lines(requests: DataFrame, block_lines: int = 65536) -> DataFrame:
     Columns: file_name, line_no, ip_address, event_ts, lateness_s (the latest
     earlier-written time minus this one, in seconds).  The running maximum is
     computed per block of ``block_lines`` lines and carried across blocks from a
-    small per-block aggregate, so no task holds a whole file.
+    small per-block aggregate, so no task holds a whole file.  ``requests`` is
+    read twice (block maxima and rows), so pass a materialized relation when
+    it is expensive to compute.
     """
     from pyspark.sql import Window
 
-    blocked = requests.withColumn("_block", F.floor(F.col("line_no") / F.lit(block_lines)))
+    # One shuffle by block serves the block maxima, the join and the window.
+    blocked = requests.withColumn("_block", F.floor(F.col("line_no") / F.lit(block_lines))).repartition(
+        "file_name", "_block")
     block_max = blocked.groupBy("file_name", "_block").agg(F.max("event_ts").alias("_bmax"))
     before = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carry = block_max.select("file_name", "_block", F.max("_bmax").over(before).alias("_carry"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gapwatch.operators import messages, parse, traffic
 from gapwatch.plans.detection import PARSED_REQUESTS_SQL, access_lines, requests
 from gapwatch.session import workspace
+from gapwatch.sources import tables
 
 
 def parse_access_log(spark: SparkSession, folder: str, rejects_path: str | None = None) -> DataFrame:
@@ -38,8 +39,13 @@ def reject_line_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_line_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Requests written after a later-timed request of the same file, with lateness."""
-    return traffic.late_lines(requests(spark, folder))
+    """Requests written after a later-timed request of the same file, with lateness.
+
+    The parsed requests feed two branches (block maxima and the rows), so
+    they are materialized once under the shared folder instead of parsing
+    the raw lines twice.
+    """
+    return traffic.late_lines(tables.materialize(requests(spark, folder)))
 
 
 def requests_to_json(spark: SparkSession, folder: str) -> DataFrame:
