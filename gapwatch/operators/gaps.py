@@ -163,3 +163,43 @@ def approx_gap_quantiles(requests: DataFrame, accuracy: int = 10000) -> DataFram
         F.col("q")[1].cast("long").alias("p90"),
         F.col("q")[2].cast("long").alias("p99"),
     )
+
+
+def gap_bucket(gap):
+    """Log-scale bucket of a gap in seconds: 0, 1, 2-3, 4-7, 8-15, ... as (low, high) bounds."""
+    low = F.when(gap == 0, F.lit(0).cast("long")).otherwise(F.pow(F.lit(2), F.floor(F.log2(gap))).cast("long"))
+    high = F.when(gap == 0, F.lit(0).cast("long")).otherwise(low * 2 - 1)
+    return low, high
+
+
+def gap_histogram(requests: DataFrame) -> DataFrame:
+    """``(file_name, bucket_low, bucket_high, gaps)``: exact gap counts per file and log-scale bucket.
+
+    Zero gaps (requests in the same second) form bucket 0; a gap ``g >= 1``
+    falls in ``[2^k, 2^(k+1) - 1]`` with ``k = floor(log2 g)``.  Counted from
+    second buckets, so a bucket of ``n`` requests adds ``n - 1`` zero gaps
+    without expanding rows.
+    """
+    bucketed = with_previous_second(second_buckets(requests))
+    lead = bucketed.where(F.col("lead_gap_s").isNotNull())
+    low, high = gap_bucket(F.col("lead_gap_s"))
+    leads = lead.select("file_name", low.alias("bucket_low"), high.alias("bucket_high"), F.lit(1).cast("long").alias("n"))
+    zeros = bucketed.where(F.col("n") > 1).select(
+        "file_name", F.lit(0).cast("long").alias("bucket_low"), F.lit(0).cast("long").alias("bucket_high"),
+        (F.col("n") - 1).alias("n"))
+    return leads.unionByName(zeros).groupBy("file_name", "bucket_low", "bucket_high").agg(
+        F.sum("n").cast("long").alias("gaps"))
+
+
+def flag_first_seen(requests: DataFrame, threshold: int = 8) -> DataFrame:
+    """For each flagged address, the earliest request that completed a gap above ``threshold``.
+
+    Columns: ip_address, file_name, event_ts, gap_s.  Ties in time go to the
+    smaller file name.  One map-side combined ``min(struct)`` per address.
+    """
+    if threshold < 0:
+        raise ValueError("threshold must be at least 0")
+    bucketed = with_previous_second(second_buckets(requests))
+    hits = bucketed.where(F.col("lead_gap_s") > threshold)
+    first = hits.groupBy("ip_address").agg(F.min(F.struct("event_ts", "file_name", "lead_gap_s")).alias("m"))
+    return first.select("ip_address", "m.file_name", "m.event_ts", F.col("m.lead_gap_s").alias("gap_s"))

@@ -77,6 +77,16 @@ def approx_gap_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return gaps.approx_gap_quantiles(requests(spark, folder))
 
 
+def gap_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact gap counts per file in log-scale buckets (0, 1, 2-3, 4-7, ... seconds)."""
+    return gaps.gap_histogram(requests(spark, folder))
+
+
+def flag_first_seen(spark: SparkSession, folder: str, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """For each flagged address, the file, time and gap of the first request that flagged it."""
+    return gaps.flag_first_seen(requests_with_copies(spark, folder), threshold)
+
+
 def file_gap_summary(spark: SparkSession, folder: str, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """Per file: lines, requests, rejects, clients, gaps, violations and flagged clients.
 
@@ -175,3 +185,14 @@ SELECT l.file_name, l.lines, coalesce(p.requests, 0) AS requests, l.lines - coal
 FROM per_file_lines l LEFT JOIN per_file p USING (file_name)"""
 
 SCHEMA_PROBE_SQL = "WITH " + PARSED_REQUESTS_SQL + "SELECT file_name, ip_address, event_ts, gap_s FROM gaps WHERE false"
+
+GAP_HISTOGRAM_SQL = "WITH " + PARSED_REQUESTS_SQL + """
+SELECT file_name,
+       CASE WHEN gap_s = 0 THEN 0 ELSE CAST(pow(2, floor(log2(gap_s))) AS BIGINT) END AS bucket_low,
+       CASE WHEN gap_s = 0 THEN 0 ELSE CAST(pow(2, floor(log2(gap_s))) AS BIGINT) * 2 - 1 END AS bucket_high,
+       count(*) AS gaps
+FROM gaps WHERE gap_s IS NOT NULL GROUP BY ALL"""
+
+FLAG_FIRST_SEEN_SQL = "WITH " + PARSED_REQUESTS_SQL + """
+SELECT ip_address, file_name, event_ts, gap_s FROM gaps WHERE gap_s > 8
+QUALIFY row_number() OVER (PARTITION BY ip_address ORDER BY event_ts, file_name, gap_s) = 1"""

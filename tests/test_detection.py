@@ -16,6 +16,8 @@ CASES = [
     ("violations_per_file_ip", detection.violations_per_file_ip, detection.VIOLATIONS_PER_FILE_IP_SQL),
     ("client_sessions", detection.client_sessions, detection.CLIENT_SESSIONS_SQL),
     ("file_gap_summary", detection.file_gap_summary, detection.FILE_GAP_SUMMARY_SQL),
+    ("gap_histogram", detection.gap_histogram, detection.GAP_HISTOGRAM_SQL),
+    ("flag_first_seen", detection.flag_first_seen, detection.FLAG_FIRST_SEEN_SQL),
 ]
 
 
