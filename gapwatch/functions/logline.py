@@ -90,5 +90,9 @@ def log_time_to_utc(time_text: Column, zone_text: Column) -> Column:
 
 def render_log_time(ts: Column) -> Column:
     """A UTC instant as ``dd/MMM/yyyy:HH:mm:ss`` text in UTC, whatever the session zone."""
-    return F.date_format(F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz")),
-                         LOG_TIME_FORMAT)
+    from gapwatch.functions.timestamps import utc_clock_text, utc_date_text
+
+    date = utc_date_text(ts)
+    month = F.element_at(F.split(F.lit(MONTHS), r"\|"), F.substring(date, 6, 2).cast("int"))
+    return F.concat(F.substring(date, 9, 2), F.lit("/"), month, F.lit("/"), F.substring(date, 1, 4), F.lit(":"),
+                    utc_clock_text(ts))

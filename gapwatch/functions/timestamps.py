@@ -17,8 +17,6 @@ VALID_TO_OPEN_EPOCH_S = 32503593600
 ISO_WITH_ZONE = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
 ISO_PLAIN = "yyyy-MM-dd'T'HH:mm:ss.SSS"
 
-UTC_TEXT = "yyyy-MM-dd HH:mm:ss"
-ISO_UTC_TEXT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 
 
 def valid_from_open() -> Column:
@@ -39,14 +37,43 @@ def parse_strict(text: Column, with_zone: bool) -> Column:
     return F.try_to_timestamp(F.concat(text, F.lit("+00:00")), F.lit(ISO_WITH_ZONE))
 
 
-def utc_wall_clock(ts: Column) -> Column:
-    """The UTC wall-clock reading of an instant, as a zone-less timestamp."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
+def _two_digits(value: Column) -> Column:
+    return F.lpad(value.cast("string"), 2, "0")
 
 
-def render_utc(ts: Column, pattern: str) -> Column:
-    """An instant as text in UTC by a datetime pattern."""
-    return F.date_format(utc_wall_clock(ts), pattern)
+def utc_date_text(ts: Column) -> Column:
+    """The UTC calendar date of an instant as ``yyyy-MM-dd``, without any time-zone conversion."""
+    seconds = F.unix_seconds(ts)
+    days = ((seconds - F.pmod(seconds, F.lit(86400))) / F.lit(86400)).cast("int")
+    return F.date_from_unix_date(days).cast("string")
+
+
+def utc_clock_text(ts: Column) -> Column:
+    """The UTC time of day of an instant as ``HH:mm:ss``, from integer arithmetic on epoch seconds."""
+    of_day = F.pmod(F.unix_seconds(ts), F.lit(86400))
+    hours = (of_day / 3600).cast("int")
+    minutes = (F.pmod(of_day, F.lit(3600)) / 60).cast("int")
+    return F.concat_ws(":", _two_digits(hours), _two_digits(minutes), _two_digits(F.pmod(of_day, F.lit(60))))
+
+
+def utc_seconds_text(ts: Column) -> Column:
+    """An instant as ``yyyy-MM-dd HH:mm:ss`` in UTC, whatever the session time zone."""
+    return F.concat(utc_date_text(ts), F.lit(" "), utc_clock_text(ts))
+
+
+def utc_iso_millis_text(ts: Column, suffix: str = "Z") -> Column:
+    """An instant as ``yyyy-MM-ddTHH:mm:ss.SSS`` in UTC followed by ``suffix``."""
+    millis = F.lpad(F.pmod(F.unix_millis(ts), F.lit(1000)).cast("string"), 3, "0")
+    return F.concat(utc_date_text(ts), F.lit("T"), utc_clock_text(ts), F.lit("."), millis, F.lit(suffix))
+
+
+def utc_text_to_instant(text: Column) -> Column:
+    """A ``yyyy-MM-dd HH:mm:ss[.f]`` text read as UTC; a text that names its own zone keeps it.
+
+    Appending ``Z`` makes the reading independent of the session time zone,
+    including around daylight-saving changes.
+    """
+    return F.coalesce(F.concat(text, F.lit("Z")).try_cast("timestamp"), text.try_cast("timestamp"))
 
 
 def epoch_millis(ts: Column) -> Column:

@@ -80,8 +80,8 @@ def timestamp_render(log: DataFrame) -> DataFrame:
         t,
         TS.epoch_millis(t).alias("epoch_ms"),
         TS.epoch_seconds_floor(t).alias("epoch_s"),
-        TS.render_utc(t, TS.UTC_TEXT).alias("utc_text"),
-        TS.render_utc(t, TS.ISO_UTC_TEXT).alias("iso_text"),
+        TS.utc_seconds_text(t).alias("utc_text"),
+        TS.utc_iso_millis_text(t).alias("iso_text"),
     )
 
 

@@ -120,12 +120,13 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*(_cast(df, by_lower[f.name.lower()], f.dataType).alias(f.name) for f in schema.fields))
 
 
-def _cast(df: DataFrame, name: str, target: T.DataType, text_time_zone: str = "UTC"):
-    """Cast a column; time texts without a zone are read in ``text_time_zone``, not the session zone."""
+def _cast(df: DataFrame, name: str, target: T.DataType):
+    """Cast a column; time texts without a zone are read as UTC, not in the session zone."""
+    from gapwatch.functions.timestamps import utc_text_to_instant
+
     col = F.col(f"`{name}`")
     if isinstance(target, T.TimestampType) and isinstance(df.schema[name].dataType, T.StringType):
-        wall = F.to_timestamp_ntz(col)
-        return F.convert_timezone(F.lit(text_time_zone), F.current_timezone(), wall).cast(target)
+        return utc_text_to_instant(col)
     return col.cast(target)
 
 

@@ -169,3 +169,31 @@ def test_load_events_validity_and_round_trip(spark):
     lenient = {r["offset"]: r for r in events.json_fields_lenient(msgs).collect()}
     assert lenient[5]["status"] is None and lenient[6]["ts_int"] is None and lenient[1]["ts_int"] == 1
     assert lenient[0]["ts_int"] is None and lenient[0]["ts_time"] is not None
+
+
+def test_texts_do_not_depend_on_the_session_zone(spark):
+    from gapwatch.functions import timestamps as TS
+    from gapwatch.functions.logline import render_log_time
+    from gapwatch.sources.tables import conform
+
+    instants = [dt.datetime(2024, 3, 10, 2, 30, 5, 120000, tzinfo=UTC), dt.datetime(2024, 11, 3, 5, 30, tzinfo=UTC),
+                dt.datetime(2024, 11, 3, 6, 30, tzinfo=UTC), dt.datetime(1800, 1, 1, tzinfo=UTC)]
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([(t,) for t in instants], "t timestamp")
+        got = df.select(TS.utc_seconds_text(F.col("t")), TS.utc_iso_millis_text(F.col("t")),
+                        render_log_time(F.col("t"))).collect()
+        texts = spark.createDataFrame([("2024-03-10 02:30:05",), ("2024-11-03 01:30:00",)], "event_ts string")
+        back = [r[0] for r in conform(texts.withColumn("ip_address", F.lit("x")).withColumn("file_name", F.lit("f")),
+                                      HISTORY).select(F.unix_seconds("event_ts")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert [tuple(r) for r in got] == [
+        ("2024-03-10 02:30:05", "2024-03-10T02:30:05.120Z", "10/Mar/2024:02:30:05"),
+        ("2024-11-03 05:30:00", "2024-11-03T05:30:00.000Z", "03/Nov/2024:05:30:00"),
+        ("2024-11-03 06:30:00", "2024-11-03T06:30:00.000Z", "03/Nov/2024:06:30:00"),
+        ("1800-01-01 00:00:00", "1800-01-01T00:00:00.000Z", "01/Jan/1800:00:00:00"),
+    ]
+    assert back == [int(dt.datetime(2024, 3, 10, 2, 30, 5, tzinfo=UTC).timestamp()),
+                    int(dt.datetime(2024, 11, 3, 1, 30, tzinfo=UTC).timestamp())]
