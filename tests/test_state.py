@@ -140,3 +140,39 @@ def test_log_stream_is_bounded_by_one_shot_and_pair_sets(spark, sf001):
     pair = {r[0] for r in span.where("span > 8").select("ip_address").collect()} | earlier
     assert one_shot <= got <= pair
     assert consumer.detect_increment(spark, sf001).count() > 0
+
+
+def _state_rows(spark, state):
+    history_rows = sorted(map(tuple, tables.read_table(spark, state.history).collect()))
+    flags = sorted(map(tuple, tables.read_table(spark, state.flagged).collect()))
+    return history_rows, flags
+
+
+def test_restart_after_each_write_matches_one_clean_run(spark):
+    batch = spark.createDataFrame(MESSAGES, STORED_MESSAGE).select("topic", "partition", "offset", "value")
+    requests = messages.unpack_messages(batch).select("ip_address", "event_ts", "file_name")
+    clean = _state(spark, "clean")
+    increment.detect_increment(spark, clean, batch, 0)
+    expected = _state_rows(spark, clean)
+
+    # Interrupted after the history write: only the batch's partitions were stored.
+    after_history = _state(spark, "crash_history")
+    increment._overwrite_partitions(spark, after_history.history, requests.withColumn("batch_id", F.lit(0).cast("long")))
+    increment.detect_increment(spark, after_history, batch, 0)
+    assert _state_rows(spark, after_history) == expected
+
+    # Interrupted after the flags were appended, before the offsets were committed.
+    after_flags = _state(spark, "crash_flags")
+    increment.apply_requests(spark, after_flags, requests, 0).unpersist()
+    assert spark.table(after_flags.ledger.qualified).count() == 0
+    increment.detect_increment(spark, after_flags, batch, 0)
+    assert _state_rows(spark, after_flags) == expected
+    assert spark.table(after_flags.ledger.qualified).count() == spark.table(clean.ledger.qualified).count()
+
+
+def test_flagship_plan_stays_in_the_jvm_and_prunes_the_scan(spark, sf01, capsys):
+    detection.flagged_ips(spark, sf01).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "EvalPython" not in plan
+    assert "ReadSchema: struct<file_name:string,value:string>" in plan
+    assert plan.count("Arguments: hashpartitioning") <= 3
