@@ -211,7 +211,7 @@ def load_audit_log(spark: SparkSession, folder: str, target_database: str = "web
     return written.select(F.lit(log.database).alias("log_database"), *(f.name for f in log.schema.fields))
 
 
-# Reference SQL (DuckDB dialect): each table's contents after its job.
+# DuckDB statements of the expected results: each table's contents after its job.
 
 STORED_HISTORY_SQL = "SELECT ip_address, event_ts, file_name FROM request_history"
 

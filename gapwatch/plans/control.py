@@ -109,7 +109,7 @@ def topic_read_range(spark: SparkSession, folder: str, start: int = 100, count:
     return topics.offset_range(read_table(spark, folder, "wire_messages"), topic, start, count)
 
 
-# Reference SQL (DuckDB dialect) for the jobs above.
+# DuckDB statements of the expected results for the jobs above.
 
 LATEST_OFFSET_SQL = """
 SELECT topic_nm AS topic, prtn_nbr AS "partition", proc_cd AS process,

@@ -78,7 +78,7 @@ def approx_distinct_clients(spark: SparkSession, folder: str) -> DataFrame:
     return traffic.approx_distinct_clients(requests(spark, folder))
 
 
-# Reference SQL (DuckDB dialect) for the jobs above.
+# DuckDB statements of the expected results for the jobs above.
 
 PARSE_ACCESS_LOG_SQL = "WITH " + PARSED_REQUESTS_SQL + "SELECT file_name, line_no, ip_address, event_ts FROM requests"
 

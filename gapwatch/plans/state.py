@@ -40,7 +40,7 @@ def new_flags_only(spark: SparkSession, folder: str, threshold: int = DEFAULT_TH
     return history.new_flags_only(read_table(spark, folder, "flagged_list"), new)
 
 
-# Reference SQL (DuckDB dialect) for the jobs above.
+# DuckDB statements of the expected results for the jobs above.
 
 HISTORY_FOR_FILE_SQL = "WITH " + PARSED_REQUESTS_SQL + """
 SELECT ip_address, event_ts, file_name FROM request_history

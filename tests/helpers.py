@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB reference SQL and with expected rows."""
+"""Comparing Spark results with DuckDB expected-result SQL and with expected rows."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Gap detection over the log lines, against DuckDB reference SQL."""
+"""Gap detection over the log lines, against DuckDB expected-result SQL."""
 
 from __future__ import annotations
 
@@ -22,5 +22,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, tables_dir, name, job, sql):
+def test_matches_expected_sql(spark, tables_dir, name, job, sql):
     assert_matches_sql(job(spark, tables_dir), sql, tables_dir)
