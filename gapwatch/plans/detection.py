@@ -118,8 +118,8 @@ def file_gap_summary(spark: SparkSession, folder: str, threshold: int = DEFAULT_
     )
 
 
-# DuckDB statements of the expected results stating the results above over the same
-# tables, registered as views under their table names.  Used by the tests.
+# DuckDB statements of the expected results of the jobs above, over the same
+# tables registered as views under their table names.  Used by the tests.
 
 # Requests parsed from the log lines: one per distinct (file_name, line_no).
 REQUESTS_SQL = r"""
