@@ -108,6 +108,16 @@ def table_location(spark: SparkSession, spec: TableSpec) -> str:
     return rows[0]["data_type"]
 
 
+def clustered_for(spec: TableSpec, df: DataFrame) -> DataFrame:
+    """``df`` clustered by the table's partition columns before writing.
+
+    The rebalance hint gathers each partition value's rows into few tasks, so
+    a write creates few files per partition directory, while adaptive
+    execution still splits a value that is too large for one task.
+    """
+    return df.hint("rebalance", *spec.partition_by) if spec.partition_by else df
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select ``schema``'s columns by name (case-insensitive) in order, cast to its types.
 
@@ -181,7 +191,7 @@ def write_audit(spark: SparkSession, target_database: str, audit: LoadAudit) ->
 
 def append(spark: SparkSession, spec: TableSpec, df: DataFrame, audit: LoadAudit | None = None) -> None:
     """Append rows matched by column name; writes an audit row only when ``audit`` is given."""
-    conform(df, spec.schema).write.insertInto(spec.qualified)
+    clustered_for(spec, conform(df, spec.schema)).write.insertInto(spec.qualified)
     if audit is not None:
         write_audit(spark, spec.database, audit)
 
@@ -202,7 +212,7 @@ def overwrite_partitions(spec: TableSpec, df: DataFrame) -> None:
     streaming ``foreachBatch`` that is the stream's own session, and a mode
     set elsewhere would leave the write static and clear every partition.
     """
-    rows = conform(df, spec.schema)
+    rows = clustered_for(spec, conform(df, spec.schema))
     with session_conf(rows.sparkSession, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
         rows.write.insertInto(spec.qualified, overwrite=True)
 
