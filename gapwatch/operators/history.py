@@ -50,12 +50,15 @@ def for_files(history: DataFrame, batch: DataFrame, broadcast_max_files: int | N
     A left semi join on the batch's distinct file names.  Adaptive execution
     broadcasts the name side at run time when it is small, and on a table
     partitioned by file name dynamic partition pruning skips the other files.
-    With ``broadcast_max_files`` the names are counted first and hinted for
-    broadcast only when there are at most that many.
+    With ``broadcast_max_files`` the names are materialized once (a reliable
+    checkpoint, so counting them does not compute the batch twice), counted,
+    and hinted for broadcast only when there are at most that many.
     """
     names = batch.select("file_name").distinct()
-    if broadcast_max_files is not None and names.count() <= broadcast_max_files:
-        names = F.broadcast(names)
+    if broadcast_max_files is not None:
+        names = names.checkpoint(eager=True)
+        if names.count() <= broadcast_max_files:
+            names = F.broadcast(names)
     return history.join(names, "file_name", "left_semi").select("ip_address", "event_ts", "file_name")
 
 
