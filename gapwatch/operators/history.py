@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from gapwatch.functions.logline import LINE_WHITESPACE
 from gapwatch.schemas import HISTORY
+from gapwatch.session import shared_dir
 
 
 def trimmed(col: str | Column) -> Column:
@@ -56,6 +57,7 @@ def for_files(history: DataFrame, batch: DataFrame, broadcast_max_files: int | N
     """
     names = batch.select("file_name").distinct()
     if broadcast_max_files is not None:
+        shared_dir(batch.sparkSession)
         names = names.checkpoint(eager=True)
         if names.count() <= broadcast_max_files:
             names = F.broadcast(names)
