@@ -137,3 +137,18 @@ def parse_log_time(time_texts: DataFrame) -> DataFrame:
         "line_no",
         F.when(valid_shape, log_time_to_utc(F.col("time_text"), F.col("zone_text"))).alias("event_ts"),
     )
+
+
+def reject_samples(lines: DataFrame, k: int = 3) -> DataFrame:
+    """The first ``k`` rejected lines of each file and reason, in line order.
+
+    Columns: file_name, reason, rank (from 1), line_no, value.  Candidates are
+    cut per salted slice before the final per-group ranking, so a file full
+    of junk never ranks all its lines in one task.
+    """
+    from gapwatch.operators.ordering import top_k_per_group
+
+    rejects = rejected_lines(lines)
+    ranked = top_k_per_group(rejects, ["file_name", "reason"], [F.col("line_no").asc()], k,
+                             salt=F.xxhash64("line_no"))
+    return ranked.select("file_name", "reason", F.col("rank").cast("int"), "line_no", "value")

@@ -38,6 +38,11 @@ def reject_line_report(spark: SparkSession, folder: str) -> DataFrame:
     return parse.reject_line_report(access_lines(spark, folder))
 
 
+def reject_samples(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """The first ``k`` unparsable lines of each file and reason, for the quarantine report."""
+    return parse.reject_samples(access_lines(spark, folder), k)
+
+
 def late_line_report(spark: SparkSession, folder: str) -> DataFrame:
     """Requests written after a later-timed request of the same file, with lateness.
 
@@ -141,3 +146,17 @@ counts AS (SELECT file_name, ip_address, count(*) AS requests FROM requests GROU
 ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY file_name ORDER BY requests DESC, ip_address) AS INTEGER) AS rank
            FROM counts)
 SELECT file_name, rank, ip_address, requests FROM ranked WHERE rank <= 3"""
+
+REJECT_SAMPLES_SQL = "WITH " + PARSED_REQUESTS_SQL + r""",
+texts AS (
+  SELECT l.file_name, l.line_no, l.value,
+         regexp_extract(l.value, '^[ \t\r\n]*([^ ]+) ([^ ]+) ([^ ]+) \[(.{20}) ([+-]\d{4})\]', 5) AS zone_text
+  FROM lines l ANTI JOIN requests r USING (file_name, line_no)),
+reasons AS (
+  SELECT file_name, line_no, value,
+         CASE WHEN trim(value, ' ' || chr(9) || chr(13) || chr(10)) = '' THEN 'blank'
+              WHEN zone_text <> '' THEN 'bad_time' ELSE 'malformed' END AS reason
+  FROM texts),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY file_name, reason ORDER BY line_no) AS INTEGER) AS rank FROM reasons)
+SELECT file_name, reason, rank, line_no, value FROM ranked WHERE rank <= 3"""
