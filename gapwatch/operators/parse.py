@@ -152,3 +152,28 @@ def reject_samples(lines: DataFrame, k: int = 3) -> DataFrame:
     ranked = top_k_per_group(rejects, ["file_name", "reason"], [F.col("line_no").asc()], k,
                              salt=F.xxhash64("line_no"))
     return ranked.select("file_name", "reason", F.col("rank").cast("int"), "line_no", "value")
+
+
+def classify_once(lines: DataFrame, path: str) -> DataFrame:
+    """Classify every line once and store the outcome as Parquet at ``path``; return it.
+
+    Columns: file_name, line_no, ip_address, event_ts, reason, value (the
+    line text for rejects only, NULL for requests, so the stored table stays
+    compact).  Jobs that need both the requests and the rejects read this
+    table instead of parsing the raw lines twice.
+    """
+    classified = classify_lines(lines, keep_value=True).withColumn(
+        "value", F.when(F.col("reason").isNotNull(), F.col("value")))
+    classified.write.mode("errorifexists").parquet(path)
+    return lines.sparkSession.read.parquet(path)
+
+
+def requests_of(classified: DataFrame) -> DataFrame:
+    """Parsed requests, copies removed, from a :func:`classify_once` table."""
+    return (classified.where(F.col("reason").isNull())
+            .select("file_name", "line_no", "ip_address", "event_ts").distinct())
+
+
+def rejects_of(classified: DataFrame) -> DataFrame:
+    """Rejected lines ``(file_name, line_no, value, reason)``, once each, from a :func:`classify_once` table."""
+    return classified.where(F.col("reason").isNotNull()).select("file_name", "line_no", "value", "reason").distinct()

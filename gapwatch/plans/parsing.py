@@ -17,10 +17,9 @@ def parse_access_log(spark: SparkSession, folder: str, rejects_path: str | None
     reason, as Parquet to ``rejects_path`` (a new folder under the session's
     shared folder by default) before the requests are returned.
     """
-    lines = access_lines(spark, folder)
-    target = rejects_path or workspace(spark, "rejected-lines")
-    parse.rejected_lines(lines).write.mode("errorifexists").parquet(target)
-    return parse.parse_requests(lines)
+    classified = parse.classify_once(access_lines(spark, folder), workspace(spark, "classified-lines"))
+    parse.rejects_of(classified).write.mode("errorifexists").parquet(rejects_path or workspace(spark, "rejected-lines"))
+    return parse.requests_of(classified)
 
 
 def extract_time_text(spark: SparkSession, folder: str) -> DataFrame:
