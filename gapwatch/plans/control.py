@@ -82,6 +82,12 @@ def consumer_backlog(spark: SparkSession, folder: str) -> DataFrame:
     return offsets.consumer_backlog(read_table(spark, folder, "wire_messages"), read_table(spark, folder, "offset_ledger"))
 
 
+def consumer_lag_over_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ledger commit with the partition's end offset as of the commit time and the lag behind it."""
+    return offsets.consumer_lag_over_time(read_table(spark, folder, "wire_messages"),
+                                          read_table(spark, folder, "offset_ledger"))
+
+
 def commit_offsets(spark: SparkSession, folder: str, consumer: str = DEFAULT_CONSUMER,
                    ledger_path: str | None = None) -> DataFrame:
     """Commit the whole request topic as read: append next offsets to a ledger and return them.
@@ -274,3 +280,16 @@ SELECT json_object('logl_tbl_nm', logl_tbl_nm, 'data_contxt_cd', data_contxt_cd,
                    'src_publ_ts', epoch_ms(src_publ_ts), 'sys_eff_ts', epoch_ms(sys_eff_ts),
                    'asset_cd', asset_cd)::VARCHAR AS json
 FROM load_log"""
+
+CONSUMER_LAG_OVER_TIME_SQL = """
+WITH positions AS (SELECT DISTINCT topic, "partition", "offset", published_at FROM wire_messages),
+commits AS (
+  SELECT topic_nm AS topic, prtn_nbr AS "partition", proc_cd, isrted_ts AS committed_at, "offset" AS committed_offset
+  FROM offset_ledger WHERE topic_nm IN (SELECT topic FROM positions)),
+ends AS (
+  SELECT c.*, coalesce((SELECT max(p."offset") FROM positions p
+                        WHERE p.topic = c.topic AND p."partition" = c."partition"
+                          AND p.published_at <= c.committed_at) + 1, 0) AS end_offset
+  FROM commits c)
+SELECT topic, "partition", proc_cd, committed_at, committed_offset, end_offset, end_offset - committed_offset AS lag
+FROM ends"""
