@@ -164,3 +164,17 @@ def test_commit_offsets_are_next_offsets(spark, sf01):
     got = {(r["topic_nm"], r["prtn_nbr"]): r["offset"] for r in control.commit_offsets(spark, sf01).collect()}
     wire = spark.read.parquet(f"{sf01}/wire_messages.parquet").groupBy("topic", "partition").agg(F.max("offset"))
     assert got == {(r[0], r[1]): r[2] + 1 for r in wire.collect()}
+
+
+def test_partition_stats_match_stored_rows_and_the_catalog(spark, sf01):
+    stats = catalog.partition_stats(spark, sf01).collect()
+    history = spark.read.parquet(f"{sf01}/request_history.parquet")
+    largest = history.agg(F.max("file_name")).first()[0]
+    assert len(stats) == 1 and stats[0]["file_name"] == largest
+    assert stats[0]["row_count"] == history.where(F.col("file_name") == largest).count()
+    assert stats[0]["size_bytes"] > 0
+    databases = [d.name for d in spark.catalog.listDatabases() if d.name.startswith("gw_part_stats")]
+    described = spark.sql(f"DESCRIBE EXTENDED `{databases[-1]}`.request_history "
+                          f"{tables.partition_spec({'file_name': largest})}").collect()
+    statistics = [r["data_type"] for r in described if r["col_name"] == "Partition Statistics"]
+    assert statistics and f"{stats[0]['row_count']} rows" in statistics[0]

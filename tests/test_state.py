@@ -176,3 +176,11 @@ def test_flagship_plan_stays_in_the_jvm_and_prunes_the_scan(spark, sf01, capsys)
     assert "EvalPython" not in plan
     assert "ReadSchema: struct<file_name:string,value:string>" in plan
     assert plan.count("Arguments: hashpartitioning") <= 3
+
+
+def test_stream_gap_monitor_over_the_topic_equals_one_batch(spark, sf01):
+    from gapwatch.plans import consumer
+
+    streamed = {r[0] for r in monitor.stream_gap_monitor(spark, sf01).collect()}
+    one_step = {r[0] for r in consumer.detect_increment(spark, sf01).collect()}
+    assert streamed == one_step and streamed
