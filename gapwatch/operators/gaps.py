@@ -167,7 +167,10 @@ def approx_gap_quantiles(requests: DataFrame, accuracy: int = 10000) -> DataFram
 
 def gap_bucket(gap):
     """Log-scale bucket of a gap in seconds: 0, 1, 2-3, 4-7, 8-15, ... as (low, high) bounds."""
-    low = F.when(gap == 0, F.lit(0).cast("long")).otherwise(F.pow(F.lit(2), F.floor(F.log2(gap))).cast("long"))
+    estimate = F.pow(F.lit(2), F.floor(F.log2(gap))).cast("long")
+    # Correct the floating-point estimate by one step either way, so the bucket is exact.
+    power = F.when(estimate > gap, estimate / 2).when(estimate * 2 <= gap, estimate * 2).otherwise(estimate).cast("long")
+    low = F.when(gap == 0, F.lit(0).cast("long")).otherwise(power)
     high = F.when(gap == 0, F.lit(0).cast("long")).otherwise(low * 2 - 1)
     return low, high
 
