@@ -184,3 +184,35 @@ def test_stream_gap_monitor_over_the_topic_equals_one_batch(spark, sf01):
     streamed = {r[0] for r in monitor.stream_gap_monitor(spark, sf01).collect()}
     one_step = {r[0] for r in consumer.detect_increment(spark, sf01).collect()}
     assert streamed == one_step and streamed
+
+
+def test_stream_crash_mid_batch_then_restart_matches_clean_run(spark, monkeypatch):
+    import pytest
+
+    folder = _stream_folder(spark, [[m] for m in MESSAGES])
+    clean = _state(spark, "stream_clean")
+    monitor.run_gap_monitor(monitor.stored_message_stream(spark, folder, max_files_per_trigger=1), clean,
+                            workspace(spark, "ckpt-clean"))
+    expected = _state_rows(spark, clean)
+
+    crashed = _state(spark, "stream_crash")
+    checkpoint = workspace(spark, "ckpt-crash")
+    real_step = increment.detect_increment
+
+    def failing_step(session, state, batch, batch_id, *args, **kwargs):
+        if batch_id == 1:
+            # Store this micro-batch's history, then fail before flags and offsets are written.
+            requests = messages.unpack_messages(batch).select("ip_address", "event_ts", "file_name")
+            increment._overwrite_partitions(session, state.history,
+                                            requests.withColumn("batch_id", F.lit(batch_id).cast("long")))
+            raise RuntimeError("simulated executor loss")
+        return real_step(session, state, batch, batch_id, *args, **kwargs)
+
+    monkeypatch.setattr(increment, "detect_increment", failing_step)
+    with pytest.raises(Exception):
+        monitor.run_gap_monitor(monitor.stored_message_stream(spark, folder, max_files_per_trigger=1), crashed,
+                                checkpoint)
+    monkeypatch.setattr(increment, "detect_increment", real_step)
+    monitor.run_gap_monitor(monitor.stored_message_stream(spark, folder, max_files_per_trigger=1), crashed, checkpoint)
+    crashed.refresh(spark)
+    assert _state_rows(spark, crashed) == expected
