@@ -216,3 +216,18 @@ def test_stream_crash_mid_batch_then_restart_matches_clean_run(spark, monkeypatc
     monitor.run_gap_monitor(monitor.stored_message_stream(spark, folder, max_files_per_trigger=1), crashed, checkpoint)
     crashed.refresh(spark)
     assert _state_rows(spark, crashed) == expected
+
+
+def test_consumer_rerun_after_a_crash_reuses_the_uncommitted_batch_id(spark):
+    batch = spark.createDataFrame(MESSAGES, STORED_MESSAGE).select("topic", "partition", "offset", "value")
+    requests = messages.unpack_messages(batch).select("ip_address", "event_ts", "file_name")
+    state = _state(spark, "rerun")
+    assert increment.next_committed_batch_id(spark, state) == 0
+    # A run that stored its history and flags but crashed before committing offsets.
+    increment.apply_requests(spark, state, requests, 0).unpersist()
+    assert increment.next_committed_batch_id(spark, state) == 0
+    increment.detect_increment(spark, state, batch, increment.next_committed_batch_id(spark, state))
+    clean = _state(spark, "rerun_clean")
+    increment.detect_increment(spark, clean, batch, 0)
+    assert _state_rows(spark, state) == _state_rows(spark, clean)
+    assert increment.next_committed_batch_id(spark, state) == 1
