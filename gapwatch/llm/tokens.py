@@ -7,21 +7,33 @@ from functools import cache
 import numpy as np
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 700_000
 
 
 class _Words(dict):
-    """Ids of the words met so far, each with its leading space, as little-endian 32-bit integers."""
+    """Ids of the words met so far, each after ``before``, as little-endian 32-bit integers.
 
-    def __init__(self, tokenizer: Tokenizer):
+    A full stop, comma or line break at a word is a piece of its own, so the
+    word is looked up without it.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, before: str, bare: _Words | None = None):
         super().__init__()
-        self.tokenizer = tokenizer
+        self.tokenizer, self.before = tokenizer, before
+        self.bare = self if bare is None else bare
+        self.signs = {sign: self.encode(sign) for sign in ".,\n"}
 
     def encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.encode(" " + word)
+        line, broken, rest = word.partition("\n")
+        if broken and line[-1:].strip() and rest[:1].strip():
+            return self[line] + self.signs["\n"] + self.bare[rest]
+        if word[-1:] in (".", ",") and word[:-1].isalpha():
+            ids = self[word[:-1]] + self.signs[word[-1]]
+        else:
+            ids = self.encode(self.before + word)
         if len(self) < CACHED_WORDS:
             self[word] = ids
         return ids
@@ -31,7 +43,7 @@ class _Words(dict):
 def _words(path: str) -> _Words:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    return _Words(tokenizer)
+    return _Words(tokenizer, " ", _Words(tokenizer, ""))
 
 
 def token_ids(text: str | None, path: str) -> bytes:
@@ -45,4 +57,4 @@ def token_ids(text: str | None, path: str) -> bytes:
     if not text or "  " in text:
         return words.encode(text or "")
     first, *rest = text.split(" ")
-    return words.encode(first) + b"".join(map(words.__getitem__, rest))
+    return words.bare[first] + b"".join(map(words.__getitem__, rest))
