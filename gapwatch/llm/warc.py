@@ -79,29 +79,33 @@ def write_archives(pages: DataFrame, folder: str, archive_bytes: int = 32_000_00
     """
     html = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", html.alias("payload"), F.length(html).cast("long").alias("size"), F.sha2(html, 256).alias("digest"))
-    large = rows.where((F.col("size") >= least) & F.col("page_id").isNotNull())
-    copied = large.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
-    rows = rows.join(copied, "digest", "left").withColumn("payload", F.when(F.col("page_id") > F.col("first"), F.lit(b"")).otherwise(F.col("payload")))
-    order = ["page_id", "digest", "url"]
+    large = rows.where((F.col("size") >= least) & F.col("page_id").isNotNull()).select("page_id", "size", "digest")
+    first = large.groupBy("digest").agg(F.min("page_id").alias("first"), F.max("page_id").alias("last")).where("first < last").drop("last")
+    # A note goes ahead of each page that repeats another, so that the pages themselves are shuffled once.
+    notes = large.distinct().join(first, "digest").where("page_id > first").select("page_id", "size", "digest", "first")
+    rows = rows.unionByName(notes, allowMissingColumns=True)
     tasks = (rows.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]) // BYTES_PER_TASK + 1
-    placed = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    placed = rows.repartitionByRange(tasks, "page_id", "digest").sortWithinPartitions("page_id", "digest", F.col("payload").isNotNull(), "url")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part, number, before = TaskContext.get().partitionId(), 0, None
+        part, number, noted, before = TaskContext.get().partitionId(), 0, {}, None
         done, out, path, held, size = [], None, "", 0, 0
         with ExitStack() as stack:
             for batch in batches:
                 for row in batch.itertuples(index=False):
+                    page = None if pd.isna(row.page_id) else int(row.page_id)
+                    if row.payload is None:
+                        noted = {(page, row.digest): int(row.first)}
+                        continue
                     if out is None or size >= archive_bytes:
                         if out is not None:
                             stack.close()
                             done.append((path, held, size))
                         path, held, size, number = f"{folder}/pages-{part:06d}-{number:06d}.warc.gz", 0, 0, number + 1
                         out = stack.enter_context(committed(path))
-                    page = None if pd.isna(row.page_id) else int(row.page_id)
-                    first = None if pd.isna(row.first) or page is None else int(row.first)
-                    again = first is not None and (page != first or before == (page, row.digest))
-                    before = (page, row.digest)
+                    repeats = before == (page, row.digest) and page is not None and row.size >= least
+                    first = noted.get((page, row.digest), page if repeats else None)
+                    again, before = first is not None, (page, row.digest)
                     payload = b"" if again else bytes(row.payload)
                     member = gzip.compress(record(page, row.url, payload, row.size, row.digest, first if again else None, date), 6, mtime=0)
                     out.write(member)
