@@ -14,15 +14,16 @@ from pyspark.sql import functions as F
 MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
 
 # The same prefix captured whole, from the client to the closing bracket, so
-# one regex evaluation per line suffices: the fields sit at fixed places in
+# one regex evaluation per line suffices.  Leading white space is never given
+# back, so it cannot become the client: the fields sit at fixed places in
 # the short capture (time text ends 8 characters, zone 1 character before its end).
 REQUEST_HEAD = (
-    r"^[ \t\r\n]*([^ ]+ [^ ]+ [^ ]+ \[\d{2}/(?:" + MONTHS + r")/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4}\])"
+    r"^[ \t\r\n]*+([^ ]+ [^ ]+ [^ ]+ \[\d{2}/(?:" + MONTHS + r")/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4}\])"
 )
 
 # The same shape with any 20 characters as the time, for cutting the time text
 # out before validating it.  Groups: 4 time text, 5 zone text.
-BRACKETED_TIME = r"^[ \t\r\n]*([^ ]+) ([^ ]+) ([^ ]+) \[(.{20}) ([+-]\d{4})\]"
+BRACKETED_TIME = r"^[ \t\r\n]*+([^ ]+) ([^ ]+) ([^ ]+) \[(.{20}) ([+-]\d{4})\]"
 
 # A line that is empty after trimming white space.
 BLANK_LINE = r"^[ \t\r\n]*$"
