@@ -36,10 +36,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("tables", help="folder holding one <name>.parquet per table")
     parser.add_argument("output", help="folder to write the result to, as Parquet")
     parser.add_argument("--master", default=None, help="Spark master, for example local[8]")
+    parser.add_argument("--state", default=None, help="name under which a detector or stream keeps its state between runs")
     args = parser.parse_args(argv)
     job = resolve(args.job)
     spark = build_session(f"gapwatch {args.job}", master=args.master)
-    job(spark, args.tables).write.mode("errorifexists").parquet(args.output)
+    kept = {"state_name": args.state} if args.state else {}
+    job(spark, args.tables, **kept).write.mode("errorifexists").parquet(args.output)
     spark.stop()
 
 

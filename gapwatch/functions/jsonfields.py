@@ -17,9 +17,24 @@ NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$
 MAX_EPOCH_MILLIS = 9223372036854775
 
 
+def parse_list(text: Column) -> Column:
+    """Comma-separated JSON values as an array of VARIANT; NULL unless the whole text is such a list.
+
+    Spark's parser stops after the first complete value.  A hash of the text is
+    therefore added as a last element: it is only found again when nothing
+    before it ended the list early.
+    """
+    mark = F.xxhash64(text)
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    items = F.try_variant_get(listed, "$", "array<variant>")
+    complete = F.try_variant_get(F.element_at(items, -1), "$", "long") == mark
+    return F.when(complete, F.slice(items, F.lit(1), F.size(items) - 1))
+
+
 def parse(text: Column) -> Column:
-    """JSON text as a VARIANT, NULL when the text is not valid JSON."""
-    return F.try_parse_json(text)
+    """JSON text as a VARIANT, NULL when the text is not exactly one JSON value."""
+    items = parse_list(text)
+    return F.when(F.size(items) == 1, F.get(items, F.lit(0)))
 
 
 def json_type(doc: Column, path: str = "$") -> Column:

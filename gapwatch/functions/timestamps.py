@@ -71,9 +71,12 @@ def utc_text_to_instant(text: Column) -> Column:
     """A ``yyyy-MM-dd HH:mm:ss[.f]`` text read as UTC; a text that names its own zone keeps it.
 
     Appending ``Z`` makes the reading independent of the session time zone,
-    including around daylight-saving changes.
+    including around daylight-saving changes.  A text that is no time raises an
+    error when the query runs.
     """
-    return F.coalesce(F.concat(text, F.lit("Z")).try_cast("timestamp"), text.try_cast("timestamp"))
+    read = F.coalesce(F.concat(text, F.lit("Z")).try_cast("timestamp"), text.try_cast("timestamp"))
+    return F.when(text.isNull() | read.isNotNull(), read).otherwise(
+        F.raise_error(F.concat(F.lit("not a time: "), text)).cast("timestamp"))
 
 
 def epoch_millis(ts: Column) -> Column:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gapwatch.functions.jsonfields import parse_list
 from gapwatch.functions.logline import LINE_WHITESPACE, MONTHS, render_log_time, wall_clock_as_utc
 from gapwatch.operators.ordering import number_within
 
@@ -110,11 +111,10 @@ def decode_objects(messages: DataFrame) -> DataFrame:
     """
     trimmed = F.btrim(F.col("value"), F.lit(LINE_WHITESPACE))
     parsed = distinct_positions(messages).where(trimmed != "").select(
-        *POSITION, F.try_parse_json(F.concat(F.lit("["), trimmed, F.lit("]"))).alias("_doc")
+        *POSITION, parse_list(trimmed).alias("_items")
     )
-    items = F.try_variant_get(F.col("_doc"), "$", "array<variant>")
-    all_objects = F.forall(items, lambda o: F.schema_of_variant(o).startswith("OBJECT"))
-    checked = parsed.select(*POSITION, items.alias("_items"), F.coalesce(all_objects, F.lit(False)).alias("_ok"))
+    all_objects = F.forall("_items", lambda o: F.schema_of_variant(o).startswith("OBJECT"))
+    checked = parsed.select(*POSITION, "_items", F.coalesce(all_objects, F.lit(False)).alias("_ok"))
     bad = checked.where(~F.col("_ok")).select(
         *POSITION,
         F.lit(None).cast("int").alias("record_no"),

@@ -21,8 +21,10 @@ from gapwatch.sources.parquet import read_table
 
 HISTORY_TABLE = "request_history"
 
-# What audited history loads record in the load log.
-HISTORY_AUDIT = TB.LoadAudit(table_name=HISTORY_TABLE, data_context="PH", asset="weblog")
+
+def history_audit(published_at: dt.datetime | None = None) -> TB.LoadAudit:
+    """What audited history loads record; requests parsed by the load itself are published now."""
+    return TB.LoadAudit(HISTORY_TABLE, "PH", "weblog", published_at or dt.datetime.now(dt.timezone.utc))
 
 
 def history_spec(database: str, partitioned: bool = False, name: str = HISTORY_TABLE) -> TB.TableSpec:
@@ -135,7 +137,7 @@ def table_append_query(spark: SparkSession, folder: str) -> DataFrame:
     spec = stored_history(spark, folder, "append_query", partitioned=True)
     view = f"parsed_requests_{spec.database}"
     requests(spark, folder).createOrReplaceTempView(view)
-    TB.append_query(spark, spec, f"SELECT ip_address, event_ts, file_name FROM {view}", HISTORY_AUDIT)
+    TB.append_query(spark, spec, f"SELECT ip_address, event_ts, file_name FROM {view}", history_audit())
     spark.catalog.dropTempView(view)
     return TB.read_table(spark, spec)
 
@@ -143,7 +145,7 @@ def table_append_query(spark: SparkSession, folder: str) -> DataFrame:
 def table_overwrite(spark: SparkSession, folder: str) -> DataFrame:
     """Replace an unpartitioned table's rows with parsed requests, then write one audit row."""
     spec = stored_history(spark, folder, "overwrite")
-    TB.overwrite(spark, spec, requests(spark, folder), HISTORY_AUDIT)
+    TB.overwrite(spark, spec, requests(spark, folder), history_audit())
     return TB.read_table(spark, spec)
 
 
@@ -158,7 +160,7 @@ def partition_overwrite(spark: SparkSession, folder: str) -> DataFrame:
     read_table(spark, folder, "request_history").createOrReplaceTempView(known_view)
     query = (f"SELECT ip_address, event_ts, file_name FROM {new_view} "
              f"WHERE file_name IN (SELECT file_name FROM {known_view})")
-    TB.overwrite_partitions_query(spark, spec, query, HISTORY_AUDIT)
+    TB.overwrite_partitions_query(spark, spec, query, history_audit())
     spark.catalog.dropTempView(new_view)
     spark.catalog.dropTempView(known_view)
     return TB.read_table(spark, spec)
@@ -167,7 +169,7 @@ def partition_overwrite(spark: SparkSession, folder: str) -> DataFrame:
 def audited_history_load(spark: SparkSession, folder: str) -> DataFrame:
     """Reload history file by file: overwrite only loaded partitions, log one audit row."""
     spec = stored_history(spark, folder, "audited_load", partitioned=True)
-    TB.overwrite(spark, spec, requests(spark, folder), HISTORY_AUDIT)
+    TB.overwrite(spark, spec, requests(spark, folder), history_audit())
     return TB.read_table(spark, spec)
 
 

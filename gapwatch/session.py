@@ -63,6 +63,11 @@ def workspace(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/gapwatch/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def state_folder(spark: SparkSession, name: str) -> str:
+    """The folder under the shared folder that keeps the state called ``name`` between runs."""
+    return f"{shared_dir(spark)}/gapwatch/state-{name}"
+
+
 def workspace_database(spark: SparkSession, label: str) -> str:
     """Create a uniquely named catalog database whose tables live in the shared folder."""
     name = f"gw_{label}_{uuid.uuid4().hex[:10]}"

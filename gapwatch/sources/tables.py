@@ -49,7 +49,7 @@ class LoadAudit:
     table_name: str
     data_context: str
     asset: str
-    published_at: dt.datetime | None = None
+    published_at: dt.datetime
     valid_from: dt.datetime | None = None
     valid_to: dt.datetime | None = None
     loaded_at: dt.datetime | None = None
@@ -131,7 +131,7 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def _cast(df: DataFrame, name: str, target: T.DataType):
-    """Cast a column; time texts without a zone are read as UTC, not in the session zone."""
+    """Cast a column; time texts without a zone are read as UTC, and a text that is no time fails the query."""
     from gapwatch.functions.timestamps import utc_text_to_instant
 
     col = F.col(f"`{name}`")

@@ -7,11 +7,18 @@ import shutil
 import pytest
 from pyspark.sql import types as T
 
+from gapwatch.functions import jsonfields
 from gapwatch.functions.logline import request_head
+from gapwatch.operators import increment, messages
+from gapwatch.plans import catalog, consumer
 from gapwatch.session import workspace
+from gapwatch.sources import tables
 from gapwatch.sources.files import scan_csv_strict
 from gapwatch.streaming import monitor
 
+MESSAGE = "topic string, partition int, offset long, value string, published_at timestamp"
+REQUEST = '{"ipAddress":"%s","dateDs":"04/Mar/2024:10:00:%02d","fileName":"%s"}'
+
 
 def test_stream_reads_a_message_table_of_several_files(spark, sf001, tmp_path):
     shutil.copytree(sf001, tmp_path / "one")
@@ -35,3 +42,84 @@ def test_strict_csv_fails_whichever_columns_are_read(spark):
     schema = T.StructType([T.StructField("a", T.IntegerType()), T.StructField("b", T.IntegerType())])
     with pytest.raises(Exception, match="(?i)malformed"):
         scan_csv_strict(spark, folder, schema).select("a").collect()
+
+
+def test_text_after_a_json_value_is_refused(spark):
+    # Deliberately corrupted values, made up for this test.
+    broken = ['{"a":1} junk', '{"a":1}] junk', '{"a":1}],[1', '{"a":1}{"a":1}', '{"a":1}}', '{"a":1},', ""]
+    whole = ['{"a":1}', ' {"a":{"b":[1]}} ', "7"]
+    rows = spark.createDataFrame([(text,) for text in [*broken, *whole, None]], "value string")
+    read = {row[0]: row[1] for row in rows.select("value", jsonfields.parse(rows["value"]).isNotNull()).collect()}
+    assert read == {**dict.fromkeys([*broken, None], False), **dict.fromkeys(whole, True)}
+    wire = spark.createDataFrame([("t", 0, k, text, None) for k, text in enumerate([*broken[:5], whole[0] + "," + whole[1]])], MESSAGE)
+    rejects = {(row["offset"], row["reason"]) for row in messages.message_rejects(wire).collect()}
+    assert rejects == {*((k, "bad_message") for k in range(5)), (5, "bad_address")}
+
+
+def _topic(spark, path, *values):
+    """Append one file of messages ``(offset, value)`` to a stored topic."""
+    rows = [(monitor.REQUEST_TOPIC, 0, offset, value, None) for offset, value in values]
+    spark.createDataFrame(rows, MESSAGE).coalesce(1).write.mode("append").parquet(path)
+
+
+def test_requests_without_a_file_name_are_compared(spark):
+    state = increment.DetectorState(catalog.workspace_database(spark, "unnamed")).create(spark)
+    for batch_id, second in enumerate((0, 40)):
+        value = REQUEST % ("10.0.0.1", second, "")
+        batch = spark.createDataFrame([("t", 0, batch_id, value, None)], MESSAGE).drop("published_at")
+        increment.detect_increment(spark, state, batch, batch_id)
+    assert [row[0] for row in state.flagged_ips(spark).collect()] == ["10.0.0.1"]
+
+
+def test_a_message_delivered_again_later_counts_once(spark):
+    path, output, checkpoint = (workspace(spark, name) for name in ("topic", "output", "checkpoint"))
+    first, second = (0, REQUEST % ("10.0.0.1", 1, "a.log")), (1, REQUEST % ("10.0.0.2", 2, "a.log"))
+
+    def total():
+        found = monitor.run_requests_per_minute(monitor.stored_message_stream(spark, path, 1), output, checkpoint)
+        return [row["requests"] for row in found.collect()]
+
+    _topic(spark, path)
+    assert total() == []
+    _topic(spark, path, first)
+    _topic(spark, path, first, second)
+    assert total() == [2]
+    _topic(spark, path, second, (2, first[1]))
+    assert total() == [3]
+
+
+def test_named_state_is_opened_again(spark, sf001, tmp_path, monkeypatch):
+    folder = str(tmp_path / "tables")
+    shutil.copytree(sf001, folder, ignore=shutil.ignore_patterns("wire_messages.parquet"))
+    spark.read.parquet(f"{sf001}/wire_messages.parquet").write.parquet(f"{folder}/wire_messages.parquet")
+    jobs = {"kept_consumer": consumer.consume_message_increment, "kept_stream": monitor.stream_gap_monitor, "kept_batch": consumer.batch_log_gap_flags, "kept_step": consumer.detect_increment}
+    before = {name: {row[0] for row in job(spark, folder, state_name=name).collect()} for name, job in jobs.items()}
+    curve = {tuple(row) for row in monitor.stream_requests_per_minute(spark, folder, state_name="kept_curve").collect()}
+    assert curve == {tuple(row) for row in monitor.stream_requests_per_minute(spark, folder, state_name="kept_curve").collect()}
+
+    new = [(10**9, REQUEST % ("198.51.100.200", 0, "new.log") + "," + REQUEST % ("198.51.100.200", 40, "new.log"))]
+    _topic(spark, f"{folder}/wire_messages.parquet", *new)
+    monkeypatch.setattr(increment.DetectorState, "seed", None)  # history must not be copied again
+    for name, job in jobs.items():
+        stored = spark.table(f"{name}.history").count()
+        after = {row[0] for row in job(spark, folder, state_name=name).collect()}
+        assert after == before[name] | (set() if name == "kept_batch" else {"198.51.100.200"})
+        if name in ("kept_consumer", "kept_stream"):
+            assert spark.table(f"{name}.history").count() == stored + 2
+    for name in jobs:
+        spark.sql(f"DROP DATABASE {name} CASCADE")
+
+
+def test_a_text_that_is_no_time_fails_a_load(spark):
+    schema = T.StructType([T.StructField("at", T.TimestampType())])
+    good = spark.createDataFrame([("2024-02-29 00:00:00",), (None,)], "at string")
+    assert [row[0] is None for row in tables.conform(good, schema).collect()] == [False, True]
+    for text in ("garbage", "2024-02-30 00:00:00"):
+        with pytest.raises(Exception, match="not a time"):
+            tables.conform(spark.createDataFrame([(text,)], "at string"), schema).collect()
+
+
+def test_audited_loads_record_a_publish_time(spark, sf001):
+    spec = catalog.stored_history(spark, sf001, "published")
+    tables.overwrite(spark, spec, tables.read_table(spark, spec).limit(1), catalog.history_audit())
+    assert tables.read_table(spark, tables.log_spec(spec.database)).first()["src_publ_ts"] is not None

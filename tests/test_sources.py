@@ -147,7 +147,7 @@ def test_overwrite_from_the_same_table_keeps_rows(spark, sf01):
     tables.append(spark, spec, spark.read.parquet(f"{sf01}/request_history.parquet"))
     before = tables.read_table(spark, spec).count()
     doubled = tables.read_table(spark, spec).unionByName(tables.read_table(spark, spec))
-    tables.overwrite(spark, spec, doubled, catalog.HISTORY_AUDIT)
+    tables.overwrite(spark, spec, doubled, catalog.history_audit())
     assert tables.read_table(spark, spec).count() == 2 * before
 
 
