@@ -14,7 +14,9 @@ class _Words(dict):
     """Ids of the words met so far, each after ``before``, as little-endian 32-bit integers.
 
     A full stop, comma or line break at a word is a piece of its own, so the
-    word is looked up without it.
+    word is looked up without it.  A word of Latin letters is one piece, whose
+    letters the tokenizer rewrites one by one, so the vocabulary can encode it
+    directly.
     """
 
     def __init__(self, tokenizer: Tokenizer, before: str, bare: _Words | None = None):
@@ -22,16 +24,28 @@ class _Words(dict):
         self.tokenizer, self.before = tokenizer, before
         self.bare = self if bare is None else bare
         self.signs = {sign: self.encode(sign) for sign in ".,\n"}
+        self.model, self.space = tokenizer.model, self.piece(before + "a")[:-1]
+        self.letters = {ord(letter): self.piece(letter) for letter in map(chr, range(256)) if letter.isalpha()}
 
     def encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def piece(self, text: str) -> str:
+        """What the vocabulary gets to see of a text that is one piece."""
+        normalizer = self.tokenizer.normalizer
+        return self.tokenizer.pre_tokenizer.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)[-1][0]
+
+    def encode_letters(self, word: str) -> bytes:
+        return np.array([token.id for token in self.model.tokenize(self.space + word.translate(self.letters))], "<u4").tobytes()
+
     def __missing__(self, word: str) -> bytes:
         line, broken, rest = word.partition("\n")
         if broken and line[-1:].strip() and rest[:1].strip():
             return self[line] + self.signs["\n"] + self.bare[rest]
         if word[-1:] in (".", ",") and word[:-1].isalpha():
             ids = self[word[:-1]] + self.signs[word[-1]]
+        elif word.isalpha() and max(word) <= "\xff":
+            ids = self.encode_letters(word)
         else:
             ids = self.encode(self.before + word)
         if len(self) < CACHED_WORDS:
