@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,18 +17,41 @@ def _smallest(edges: DataFrame) -> DataFrame:
     return edges.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
 
 
-def components(links: DataFrame) -> DataFrame:
+def smallest_reachable(ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The vertices of the links ``ends`` (two columns), and the smallest vertex that each can reach."""
+    ids, at = np.unique(ends, return_inverse=True)
+    a, b = at.reshape(-1, 2).T
+    low = np.arange(len(ids))
+    while (low[a] != low[b]).any():
+        best = np.minimum(low[a], low[b])
+        np.minimum.at(low, low[a], best)
+        np.minimum.at(low, low[b], best)
+        while (low[low] != low).any():
+            low = low[low]
+    return ids, ids[low]
+
+
+def _stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    links = np.concatenate([np.empty((0, 2), np.int64), *(batch.to_numpy(np.int64) for batch in batches)])
+    ids, low = smallest_reachable(links)
+    yield pd.DataFrame({"a": ids, "b": low})[ids != low]
+
+
+def components(links: DataFrame, links_per_task: int = 2_000_000) -> DataFrame:
     """Map each linked vertex to the smallest vertex it can reach: (id, component).
 
-    ``links`` has two long columns, ``a`` and ``b``.  Each pass moves every link
-    to the smallest neighbour of its ends (alternating large-star and
+    ``links`` has two long columns, ``a`` and ``b``.  Every task first joins the
+    links it holds into stars, which settles all of them if one task can hold
+    them.  If not, passes over all stars follow.  Each pass moves every link to the smallest neighbour of its ends (alternating large-star and
     small-star), which about halves the depth.  A vertex with very many links
     is handled by a pre-aggregated minimum and a join that can split it, never
     by gathering its neighbours.  Vertices without links don't appear.
     """
     edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    parts = edges.count() // links_per_task + 1
+    edges = stored(edges.repartition(parts).mapInPandas(_stars, "a long, b long"), "stars")
     before = None
-    while True:
+    while parts > 1:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = both.join(_smallest(both), "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         low = _smallest(large)
