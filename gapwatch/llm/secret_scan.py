@@ -2,8 +2,9 @@
 
 Known forms are found by pattern.  Any other long run of letters, digits and
 signs is tested for randomness: whether its characters are spread evenly over
-the alphabet of its encoding, whether it has the expected number of runs above
-and below the middle of that alphabet, and whether neighbours are independent.
+the alphabet of its encoding and are centred on its middle, whether it has the
+expected number of runs above and below that, and whether neighbours are
+independent.
 Ordinary words and names fail at once.  How low a result must be to count as
 failed is set per band of lengths, so that of the strings given up at most the
 chosen share are random after all.
@@ -28,7 +29,17 @@ KNOWN = [
 ]
 RANDOM = ("random", r"[A-Za-z0-9+/_=-]{20,}", 0, 20)
 HEX, BASE32 = "0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+# Letters by how often words use them, digits between, so that words and years crowd at one end.  Random strings are even in any order.
+BASE36 = "etaoinsrhldcu0123456789mfpgwybvkxjqz"
 BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+# The alphabet of a string is that of the first pattern it matches, else BASE64.  Letters of one case without a digit are words.
+ALPHABETS = [
+    ("^[0-9a-f]+$", HEX),
+    ("^[0-9A-F]+$", HEX.upper()),
+    ("^[A-Z2-7]+=*$", BASE32),
+    ("^(?=.*[0-9])[0-9a-z]+$", BASE36),
+    ("^(?=.*[0-9])[0-9A-Z]+$", BASE36.upper()),
+]
 BINS, STEPS = 8, 300
 
 
@@ -64,7 +75,7 @@ def _tail(z: Column) -> Column:
 
 def failure(token: Column) -> Column:
     """How clearly a string fails the tests: tenths of a decimal order below 1, at most ``STEPS``."""
-    alphabet = F.when(token.rlike("^[0-9a-f]+$"), F.lit(HEX)).when(token.rlike("^[0-9A-F]+$"), F.lit(HEX.upper())).when(token.rlike("^[A-Z2-7]+=*$"), F.lit(BASE32)).otherwise(F.lit(BASE64))
+    alphabet = F.coalesce(*[F.when(token.rlike(pattern), F.lit(signs)) for pattern, signs in ALPHABETS], F.lit(BASE64))
     signs = F.regexp_extract_all(F.translate(token, "-_=", "+/"), F.lit("."), F.lit(0))
 
     def tested(x: Column) -> Column:
@@ -80,7 +91,8 @@ def failure(token: Column) -> Column:
         runs = (turns - (n - 1) / 2) / (F.sqrt(n - 1) / 2)
         mean, variance = (size - 1) / 2, (size * size - 1) / 12
         serial = F.aggregate(pairs, F.lit(0.0), lambda total, p: total + (p["a"] - mean) * (p["b"] - mean)) / (variance * F.sqrt(n - 1))
-        return F.least(F.when(spread > 0, _tail(spread)).otherwise(F.lit(1.0)), _tail(runs), _tail(serial)) * 3
+        level = F.aggregate(codes, F.lit(0.0), lambda total, c: total + c - mean) / F.sqrt(variance * n)
+        return F.least(F.when(spread > 0, _tail(spread)).otherwise(F.lit(1.0)), _tail(runs), _tail(serial), _tail(level)) * 4
 
     codes = F.transform(F.array(alphabet), lambda a: F.struct(F.transform(signs, lambda c: F.greatest(F.instr(a, c) - 1, F.lit(0)).cast("double")).alias("codes"), F.length(a).cast("double").alias("size")))
     chance = F.transform(codes, tested)[0]
