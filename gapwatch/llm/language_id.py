@@ -59,11 +59,12 @@ def clustered(rows: np.ndarray, clusters: int, passes: int = 12) -> np.ndarray:
 def fit(labelled: DataFrame, per_language: int = 500, clusters: int = 4) -> Centroids:
     """Learn centroids from rows of (text, lang).
 
-    At most about ``per_language`` texts of each language are used, chosen by a
-    hash of the text, so the driver holds a bounded sample at any table size.
+    At most about ``per_language`` different texts of each language are used,
+    chosen by a hash of the text, so the driver holds a bounded sample at any table size.
     """
     labelled = labelled.where("text is not null and lang is not null")
-    held = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    different = labelled.select("lang", F.xxhash64("text", F.lit(1)).alias("key")).distinct()
+    held = {row["lang"]: row["count"] for row in different.groupBy("lang").count().collect()}
     if not held:
         raise ValueError("no labelled text to learn languages from")
     share = F.create_map(*[F.lit(x) for lang, count in held.items() for x in (lang, per_language / count)])
