@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gapwatch.session import workspace
 
@@ -21,6 +22,20 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def joined_evenly(rows: DataFrame, values: DataFrame, key: str) -> DataFrame:
+    """Inner join of ``rows`` with one row of ``values`` per ``key``, without a task that gets all rows of a frequent key.
+
+    ``values`` counts in ``rows`` how many rows have its key.  A key with more than a
+    thousandth of all rows is joined by broadcast; there are fewer than a
+    thousand of them.  Both tables are read twice, so they should be stored.
+    """
+    values = stored(values, "values")
+    total = values.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
+    frequent = F.col("rows") * 1000 > total
+    few, others = F.broadcast(values.where(frequent).drop("rows")), values.where(~frequent).drop("rows")
+    return rows.join(few, key).unionByName(rows.join(few.select(key), key, "left_anti").join(others, key))
+
+
 def per_batch(make: Callable[[], Callable[[pd.DataFrame], pd.DataFrame]]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """A ``mapInPandas`` function that builds its worker once per task and maps every batch with it."""
 
