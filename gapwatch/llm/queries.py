@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapwatch.llm import decontamination, exact_dedup, jaccard_join, language_id, packing, page_text, quality, secret_scan, token_store, warc
+from gapwatch.llm import collocations, decontamination, exact_dedup, jaccard_join, language_id, packing, page_text, quality, secret_scan, simhash, token_store, warc
 from gapwatch.sources.parquet import read_table
 
 
@@ -85,3 +85,14 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents' token ids as read back from binary files."""
     tokens = token_store.token_files(read_table(spark, tables_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=2)
     return tokens.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def fingerprint_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document with its fingerprint and the group of close fingerprints it belongs to: three-word shingles."""
+    found = simhash.close_texts(read_table(spark, tables_dir, "documents"), width=3)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language that hold together best."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"))
