@@ -3,7 +3,8 @@
 Each task numbers the words of its texts and counts phrases in shards by an
 FM-index; the counts of all shards are then summed.  A phrase can only be frequent if its
 parts are, so there are three passes over the texts: words, then pairs of
-frequent words, then longer phrases of frequent pairs.  What is frequent reaches the
+frequent words, then phrases of frequent pairs.  Most pairs are rare, so they are
+summed by a hash, as packed arrays instead of rows.  What is frequent reaches the
 tasks as a bit filter of fixed size.  It never hides a frequent part; on a
 larger corpus it lets more rare phrases through, which the sums then remove.
 
@@ -17,6 +18,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -32,6 +34,7 @@ SLICE_BYTES = 1 << 20
 FILTER_BITS = 1 << 27
 BITMAP_BITS = 32_768  # of one row of Spark's bitmap_construct_agg
 WORD_BYTES = 8
+PAIRS_PER_TASK = 2_000_000
 
 #: Phrases never cross these signs and line ends; words end at spaces and tabs.
 BREAKS = b".,;:!?\n\x0b\x0c\r"
@@ -111,33 +114,31 @@ def _words(tokens: np.ndarray, hashes: np.ndarray, shard: Shard) -> Iterator[pa.
     return _counted(hashes[1:, None], counts[1:], lang=list(lang), word=[w.decode("utf-8", "replace") for w in word])
 
 
-def filter_bits(hashes: np.ndarray) -> np.ndarray:
-    """The bit of each phrase (a row of word hashes) in a filter."""
+def phrase_hash(hashes: np.ndarray) -> np.ndarray:
+    """One hash per phrase, a phrase being a row of word hashes."""
     total = hashes[:, 0]
     for k in range(1, hashes.shape[1]):
         total = mix(total) + hashes[:, k]
-    return (mix(total) % np.uint64(FILTER_BITS)).astype(np.int64)
+    return mix(total)
 
 
-def phrase_filter(frequent: DataFrame) -> np.ndarray:
-    """A bit filter of phrases of one length: 16 MB at most, however many there are."""
-
-    def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if len(batch):
-                hashes = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint64).reshape(len(batch), -1)
-                yield pa.RecordBatch.from_pydict({"bit": filter_bits(hashes)})
-
-    found = frequent.select("phrase").mapInArrow(bits, "bit long").groupBy(F.expr(f"bit div {BITMAP_BITS}").alias("part"))
+def filter_of(found: DataFrame) -> np.ndarray:
+    """A filter with every ``bit`` of a table set: 16 MB, however many there are."""
     filled = np.zeros((FILTER_BITS // BITMAP_BITS, BITMAP_BITS // 8), np.uint8)
-    for part, bitmap in found.agg(F.bitmap_construct_agg(F.col("bit") % BITMAP_BITS)).collect():
+    for part, bitmap in found.groupBy(F.expr(f"bit div {BITMAP_BITS}").alias("part")).agg(F.bitmap_construct_agg(F.col("bit") % BITMAP_BITS)).collect():
         filled[part] = np.frombuffer(bitmap, np.uint8)
     return filled.ravel()
 
 
+def _word_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        hashes = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint64)
+        yield pa.RecordBatch.from_pydict({"bit": (phrase_hash(hashes[:, None]) % np.uint64(FILTER_BITS)).astype(np.int64)})
+
+
 def passes(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Which phrases may be in a filter."""
-    bit = filter_bits(hashes)
+    bit = phrase_hash(hashes) % np.uint64(FILTER_BITS)
     return (known[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 > 0
 
 
@@ -149,18 +150,53 @@ def linked_runs(tokens: np.ndarray, linked: np.ndarray, shortest: int) -> np.nda
     return np.append(np.insert(tokens[keep], np.flatnonzero(starts[keep]), 0), np.int32(0))
 
 
-def _phrases(shortest: int, longest: int, words: np.ndarray, pairs: np.ndarray | None = None):
-    """Count the phrases of a shard whose words, and pairs if given, may be frequent."""
+def _pairs(words: np.ndarray, parts: int, least: int):
+    """Count the pairs of a shard's frequent words by hash, as one row per part of the hashes.
+
+    A count of ``least`` stands for any higher one, so that counts are short.
+    """
 
     def count(tokens: np.ndarray, hashes: np.ndarray, _: Shard) -> Iterator[pa.RecordBatch]:
-        usual = passes(words, hashes[:, None])
-        usual[0] = False
-        good = usual[tokens]
-        linked = good[:-1] & good[1:]
-        if pairs is not None:
-            at = np.flatnonzero(linked)
-            linked[at] = passes(pairs, hashes[np.stack([tokens[at], tokens[at + 1]], axis=1)])
-        for found, counts in phrases(linked_runs(tokens, linked, shortest), shortest, longest):
+        linked = _linked(tokens, hashes, words)
+        for found, counts in phrases(linked_runs(tokens, linked, 2), 2, 2):
+            key = phrase_hash(hashes[found])
+            order = np.argsort(key)
+            key, counts = key[order], np.minimum(counts[order], least).astype(np.min_scalar_type(least))
+            part = ((key >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+            cuts = np.flatnonzero(np.diff(part, prepend=-1))
+            packed = [(key[a:b].tobytes(), counts[a:b].tobytes()) for a, b in zip(cuts, [*cuts[1:], len(key)], strict=True)]
+            yield pa.RecordBatch.from_pydict({"part": part[cuts], "keys": [keys for keys, _ in packed], "counts": [n for _, n in packed]})
+
+    return count
+
+
+def _frequent_pairs(least: int):
+    def work(rows: pd.DataFrame) -> pd.DataFrame:
+        key = np.frombuffer(b"".join(rows["keys"]), np.uint64)
+        order = np.argsort(key)
+        key, counts = key[order], np.frombuffer(b"".join(rows["counts"]), np.min_scalar_type(least))[order]
+        first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+        frequent = np.add.reduceat(counts, first, dtype=np.int64) >= least
+        return pd.DataFrame({"bit": (key[first][frequent] % np.uint64(FILTER_BITS)).astype(np.int64)})
+
+    return work
+
+
+def _linked(tokens: np.ndarray, hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Whether each word and the next may both be frequent and are in one piece."""
+    usual = passes(words, hashes[:, None])
+    usual[0] = False
+    return usual[tokens[:-1]] & usual[tokens[1:]]
+
+
+def _phrases(words: np.ndarray, pairs: np.ndarray):
+    """Count the phrases of a shard whose words and pairs may be frequent."""
+
+    def count(tokens: np.ndarray, hashes: np.ndarray, _: Shard) -> Iterator[pa.RecordBatch]:
+        linked = _linked(tokens, hashes, words)
+        at = np.flatnonzero(linked)
+        linked[at] = passes(pairs, hashes[np.stack([tokens[at], tokens[at + 1]], axis=1)])
+        for found, counts in phrases(linked_runs(tokens, linked, 2), 2, LONGEST):
             yield from _counted(hashes[found], counts)
 
     return count
@@ -205,14 +241,13 @@ def collocations(
     words = stored(counted.groupBy("phrase", "lang", "word").agg(F.sum("n").alias("n")), "words")
     frequent_words = words.where(F.col("n") >= least)
 
-    def frequent(shortest: int, longest: int, *filters: np.ndarray) -> DataFrame:
-        found = texts.mapInArrow(_per_shard(_phrases(shortest, longest, *filters), shard_tokens), "phrase binary, n long")
-        return stored(found.groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least), "phrases")
-
-    usual = phrase_filter(frequent_words)
-    pairs = frequent(2, 2, usual)
-    longer = frequent(3, LONGEST, usual, phrase_filter(pairs))
-    every = frequent_words.select("phrase", "n").unionByName(pairs).unionByName(longer).withColumn("words", F.expr(f"length(phrase) div {WORD_BYTES}"))
+    usual = filter_of(frequent_words.select("phrase").mapInArrow(_word_bits, "bit long"))
+    parts = (words.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]) // PAIRS_PER_TASK + 1
+    by_part = texts.mapInArrow(_per_shard(_pairs(usual, parts, least), shard_tokens), "part long, keys binary, counts binary")
+    pairs = filter_of(by_part.groupBy("part").applyInPandas(_frequent_pairs(least), "bit long"))
+    found = texts.mapInArrow(_per_shard(_phrases(usual, pairs), shard_tokens), "phrase binary, n long")
+    found = stored(found.groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least), "phrases")
+    every = frequent_words.select("phrase", "n").unionByName(found).withColumn("words", F.expr(f"length(phrase) div {WORD_BYTES}"))
 
     # A longer phrase is never more frequent than its parts, so one word more on either side is enough to look at.
     inner = F.explode(F.array(F.expr(f"substring(phrase, 1, (words - 1) * {WORD_BYTES})"), F.expr(f"substring(phrase, {WORD_BYTES} + 1)")))
