@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapwatch.llm.common import stored
+from gapwatch.llm.common import joined_evenly, stored
 
 
 def _smallest(edges: DataFrame) -> DataFrame:
@@ -62,3 +62,17 @@ def components(links: DataFrame, links_per_task: int = 2_000_000) -> DataFrame:
             break
         before = now
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(edges.select(F.col("b").alias("id"), F.col("b").alias("component"))).distinct()
+
+
+def with_smallest_id(rows: DataFrame, linked: DataFrame, key: str) -> DataFrame:
+    """Add ``component_id`` to ``rows``: the smallest ``doc_id`` among all rows whose keys are linked.
+
+    ``linked`` is what ``components`` returned for the links between keys.  ``rows`` is read several times, so it should be stored.
+    No task gets all rows of a frequent key or a large component.
+    """
+    keys = rows.groupBy(key).agg(F.count("*").alias("copies"), F.min("doc_id").alias("lowest"))
+    keys = keys.join(linked.withColumnRenamed("id", key), key, "left").withColumn("component", F.coalesce("component", key))
+    keys = stored(keys, "keys")
+    lowest = keys.groupBy("component").agg(F.count("*").alias("rows"), F.min("lowest").alias("component_id"))
+    named = joined_evenly(keys.drop("lowest"), lowest, "component").select(key, F.col("copies").alias("rows"), "component_id")
+    return joined_evenly(rows, named, key).withColumn("component_id", F.coalesce("component_id", "doc_id"))

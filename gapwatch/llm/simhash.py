@@ -4,7 +4,7 @@ A text's fingerprint has 64 bits, each decided by a vote of its shingles'
 hashes, so texts that share most shingles differ in few bits.  Texts are linked
 when their fingerprints differ in at most two bits:
 
-1. Equal fingerprints become one row, which carries its texts' smallest id.
+1. Equal fingerprints become one row.
 2. A fingerprint is seen as eight blocks of eight bits.  Two differing bits lie in
    at most two blocks, so close fingerprints agree on some six blocks.  Each fingerprint goes to
    its 28 buckets, one for every choice of six blocks.
@@ -25,8 +25,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapwatch.llm.common import joined_evenly, per_batch, stored, text_bytes
-from gapwatch.llm.components import components, smallest_reachable
+from gapwatch.llm.common import per_batch, stored, text_bytes
+from gapwatch.llm.components import components, smallest_reachable, with_smallest_id
 
 MOST_DIFFERENT = 2
 HASH_SEED = 42
@@ -109,15 +109,9 @@ def close_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     id_type = texts.schema["doc_id"].dataType.simpleString()
     rows = stored(texts.mapInPandas(_fingerprints(width), f"doc_id {id_type}, fingerprint long"), "fingerprints")
 
-    prints = stored(rows.groupBy("fingerprint").agg(F.count("*").alias("texts"), F.min("doc_id").alias("lowest")), "distinct-fingerprints")
+    prints = stored(rows.select("fingerprint").distinct(), "distinct-fingerprints")
     parts = prints.count() * len(MASKS) // BUCKET_ROWS_PER_TASK + 1
     choices = F.array(*(F.struct(F.lit(k).cast("byte").alias("choice"), F.col("fingerprint").bitwiseAND(F.lit(mask)).alias("bucket")) for k, mask in enumerate(MASKS.tolist())))
     buckets = prints.select("fingerprint", F.explode(choices).alias("at")).select("fingerprint", "at.choice", F.pmod(F.xxhash64("at.choice", "at.bucket"), F.lit(parts)).alias("part"))
     linked = components(buckets.groupBy("part").applyInPandas(_links_of_part, "a long, b long"))
-
-    grouped = prints.join(linked.withColumnRenamed("id", "fingerprint"), "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
-    grouped = stored(grouped, "fingerprint-groups")
-    lowest = grouped.groupBy("component").agg(F.count("*").alias("rows"), F.min("lowest").alias("component_id"))
-    named = joined_evenly(grouped.select("fingerprint", "texts", "component"), lowest, "component")
-    named = named.select("fingerprint", F.col("texts").alias("rows"), "component_id")
-    return joined_evenly(rows, named, "fingerprint").select("doc_id", "fingerprint", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return with_smallest_id(rows, linked, "fingerprint").select("doc_id", "fingerprint", "component_id")
