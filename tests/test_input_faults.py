@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import shutil
+import os
 
 import pytest
 from pyspark.sql import types as T
@@ -16,13 +16,22 @@ from gapwatch.sources import tables
 from gapwatch.sources.files import scan_csv_strict
 from gapwatch.streaming import monitor
 
+def _linked_tables(source, target, *without):
+    """A folder with the tables of ``source``, which may be read-only, but those named."""
+    target.mkdir()
+    for table in os.listdir(source):
+        if table.removesuffix(".parquet") not in without:
+            os.symlink(os.path.join(source, table), target / table)
+    return str(target)
+
+
 MESSAGE = "topic string, partition int, offset long, value string, published_at timestamp"
 REQUEST = '{"ipAddress":"%s","dateDs":"04/Mar/2024:10:00:%02d","fileName":"%s"}'
 
 
 def test_stream_reads_a_message_table_of_several_files(spark, sf001, tmp_path):
-    shutil.copytree(sf001, tmp_path / "one")
-    shutil.copytree(sf001, tmp_path / "many", ignore=shutil.ignore_patterns("wire_messages.parquet"))
+    _linked_tables(sf001, tmp_path / "one")
+    _linked_tables(sf001, tmp_path / "many", "wire_messages")
     spark.read.parquet(f"{sf001}/wire_messages.parquet").repartition(3).write.parquet(str(tmp_path / "many" / "wire_messages.parquet"))
     one, many = (sorted(map(str, monitor.stream_requests_per_minute(spark, str(tmp_path / name)).collect())) for name in ("one", "many"))
     assert one
@@ -89,8 +98,7 @@ def test_a_message_delivered_again_later_counts_once(spark):
 
 
 def test_named_state_is_opened_again(spark, sf001, tmp_path, monkeypatch):
-    folder = str(tmp_path / "tables")
-    shutil.copytree(sf001, folder, ignore=shutil.ignore_patterns("wire_messages.parquet"))
+    folder = _linked_tables(sf001, tmp_path / "tables", "wire_messages")
     spark.read.parquet(f"{sf001}/wire_messages.parquet").write.parquet(f"{folder}/wire_messages.parquet")
     jobs = {"kept_consumer": consumer.consume_message_increment, "kept_stream": monitor.stream_gap_monitor, "kept_batch": consumer.batch_log_gap_flags, "kept_step": consumer.detect_increment}
     before = {name: {row[0] for row in job(spark, folder, state_name=name).collect()} for name, job in jobs.items()}
@@ -104,8 +112,7 @@ def test_named_state_is_opened_again(spark, sf001, tmp_path, monkeypatch):
         stored = spark.table(f"{name}.history").count()
         after = {row[0] for row in job(spark, folder, state_name=name).collect()}
         assert after == before[name] | (set() if name == "kept_batch" else {"198.51.100.200"})
-        if name in ("kept_consumer", "kept_stream"):
-            assert spark.table(f"{name}.history").count() == stored + 2
+        assert spark.table(f"{name}.history").count() == stored + (0 if name == "kept_batch" else 2)
     for name in jobs:
         spark.sql(f"DROP DATABASE {name} CASCADE")
 

@@ -49,7 +49,7 @@ def test_replaying_a_batch_changes_nothing(spark):
     assert sorted(map(tuple, tables.read_table(spark, state.history).collect())) == snapshot
     assert sorted(map(tuple, state.flagged_ips(spark).collect())) == flags == [("192.0.2.1",)]
     assert tables.read_table(spark, state.flagged).count() == 1
-    assert increment.detect_increment(spark, state, batch.limit(0), 1) == {"messages": 0, "rows": 0, "violations": 0}
+    assert increment.detect_increment(spark, state, batch.limit(0), 1) == {"messages": 0, "requests": 0, "rows": 0, "violations": 0}
 
 
 def _stream_folder(spark, per_file):
@@ -157,7 +157,7 @@ def test_restart_after_each_write_matches_one_clean_run(spark):
 
     # Interrupted after the history write: only the batch's partitions were stored.
     after_history = _state(spark, "crash_history")
-    increment._overwrite_partitions(spark, after_history.history, requests.withColumn("batch_id", F.lit(0).cast("long")))
+    increment.store_requests(spark, after_history, requests.withColumn("batch_id", F.lit(0).cast("long")))
     increment.detect_increment(spark, after_history, batch, 0)
     assert _state_rows(spark, after_history) == expected
 
@@ -203,7 +203,7 @@ def test_stream_crash_mid_batch_then_restart_matches_clean_run(spark, monkeypatc
         if batch_id == 1:
             # Store this micro-batch's history, then fail before flags and offsets are written.
             requests = messages.unpack_messages(batch).select("ip_address", "event_ts", "file_name")
-            increment._overwrite_partitions(session, state.history,
+            increment.store_requests(session, state,
                                             requests.withColumn("batch_id", F.lit(batch_id).cast("long")))
             raise RuntimeError("simulated executor loss")
         return real_step(session, state, batch, batch_id, *args, **kwargs)
