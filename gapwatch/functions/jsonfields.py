@@ -7,7 +7,7 @@ return NULL for text that is not JSON.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # schema_of_variant names of JSON numbers.
@@ -17,24 +17,31 @@ NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$
 MAX_EPOCH_MILLIS = 9223372036854775
 
 
-def parse_list(text: Column) -> Column:
-    """Comma-separated JSON values as an array of VARIANT; NULL unless the whole text is such a list.
+def with_list(df: DataFrame, text: Column, name: str) -> DataFrame:
+    """Add ``name``: comma-separated JSON values as an array of VARIANT; NULL unless the whole text is such a list.
 
     Spark's parser stops after the first complete value.  A hash of the text is
     therefore added as a last element: it is only found again when nothing
-    before it ended the list early.
+    before it ended the list early.  Where an object repeats a key, its last
+    value counts; this is a setting of the session and stays on.
+
+    Each text is parsed once: exploding a one-element array keeps the
+    optimizer from repeating the parse wherever the result is used.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     mark = F.xxhash64(text)
     listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
-    items = F.try_variant_get(listed, "$", "array<variant>")
-    complete = F.try_variant_get(F.element_at(items, -1), "$", "long") == mark
-    return F.when(complete, F.slice(items, F.lit(1), F.size(items) - 1))
+    once = F.explode(F.array(F.struct(F.try_variant_get(listed, "$", "array<variant>").alias("items"), mark.alias("mark"))))
+    read = df.withColumn("_read", once)
+    items = F.col("_read.items")
+    complete = F.try_variant_get(F.element_at(items, -1), "$", "long") == F.col("_read.mark")
+    return read.withColumn(name, F.when(complete, F.slice(items, F.lit(1), F.size(items) - 1))).drop("_read")
 
 
-def parse(text: Column) -> Column:
-    """JSON text as a VARIANT, NULL when the text is not exactly one JSON value."""
-    items = parse_list(text)
-    return F.when(F.size(items) == 1, F.get(items, F.lit(0)))
+def with_document(df: DataFrame, text: Column, name: str) -> DataFrame:
+    """Add ``name``: JSON text as a VARIANT, NULL when the text is not exactly one JSON value."""
+    items = F.col("_items")
+    return with_list(df, text, "_items").withColumn(name, F.when(F.size(items) == 1, F.get(items, F.lit(0)))).drop("_items")
 
 
 def json_type(doc: Column, path: str = "$") -> Column:

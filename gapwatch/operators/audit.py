@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gapwatch.functions import timestamps as TS
@@ -117,3 +117,22 @@ def parse_time_texts(texts: DataFrame) -> DataFrame:
         .when(F.col("pattern") == "plain", TS.parse_strict(text, with_zone=False))
     )
     return texts.select("text", "pattern", parsed.alias("parsed"))
+
+
+def validity_chain(log: DataFrame) -> DataFrame:
+    """Loads with non-overlapping validity: each ends a second before the next load of its table and asset starts.
+
+    Columns: table_name (trimmed, lower case), asset_cd, valid_from, valid_to,
+    appl_id, sys_eff_ts.  A missing start or end is that of the open range.
+    Of loads that start together, the one audited last counts, then the
+    greatest appl_id, then the latest end.  A load that would end before it
+    starts is left out, but still ends the one before it.
+    """
+    table = F.lower(F.btrim("logl_tbl_nm", F.lit(LINE_WHITESPACE))).alias("table_name")
+    own_end = F.coalesce("nom_bus_expry_ts", TS.valid_to_open())
+    start = F.coalesce("nom_bus_eff_ts", TS.valid_from_open())
+    loads = log.groupBy(table, "asset_cd", start.alias("valid_from")).agg(F.max(F.struct("sys_eff_ts", "appl_id", own_end.alias("own_end"))).alias("load"))
+    following = F.lead("valid_from").over(Window.partitionBy("table_name", "asset_cd").orderBy("valid_from"))
+    ends = F.least("load.own_end", following - F.expr("INTERVAL 1 SECOND"))
+    chained = loads.select("table_name", "asset_cd", "valid_from", ends.alias("valid_to"), "load.appl_id", "load.sys_eff_ts")
+    return chained.where("valid_to >= valid_from")

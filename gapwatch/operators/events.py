@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapwatch.functions import jsonfields as J
+from gapwatch.functions.logline import LINE_WHITESPACE
 from gapwatch.schemas import BATCH_RECORD_FIELDS, PAYLOAD_FIELDS
 
 LOAD_EVENT_TOPIC = "load-events"
@@ -38,7 +39,7 @@ def _first_failure(checks: list[tuple[Column, str]]) -> Column:
 
 
 def _parsed(messages: DataFrame, topic: str) -> DataFrame:
-    return positions(messages, topic).select("partition", "offset", J.parse(F.col("value")).alias("_doc"))
+    return J.with_document(positions(messages, topic), F.col("value"), "_doc")
 
 
 def load_event_reason(doc: Column) -> Column:
@@ -53,16 +54,17 @@ def load_event_reason(doc: Column) -> Column:
 def classify_load_events(messages: DataFrame) -> DataFrame:
     """Every load-event message with ``reason`` (NULL when valid) and its decoded fields.
 
-    Columns: partition, offset, reason, action, eventType, status, ts,
+    Columns: partition, offset, value, reason, action, eventType, status, ts,
     payload.  Decoded fields are NULL for invalid messages.
     """
     doc = F.col("_doc")
-    staged = _parsed(messages, LOAD_EVENT_TOPIC).select("partition", "offset", "_doc", load_event_reason(doc).alias("reason"))
+    staged = _parsed(messages, LOAD_EVENT_TOPIC).select("partition", "offset", "value", "_doc", load_event_reason(doc).alias("reason"))
     ok = F.col("reason").isNull()
     payload = F.struct(*(J.string_field(doc, f"$.payload.{k}").alias(k) for k in PAYLOAD_FIELDS))
     return staged.select(
         "partition",
         "offset",
+        "value",
         "reason",
         *(F.when(ok, J.string_field(doc, f"$.{k}")).alias(k) for k in EVENT_STRINGS),
         F.when(ok, J.long_field(doc, "$.ts")).alias("ts"),
@@ -70,19 +72,34 @@ def classify_load_events(messages: DataFrame) -> DataFrame:
     )
 
 
-def valid_load_events(messages: DataFrame) -> DataFrame:
-    """Valid load events: partition, offset, action, eventType, status, ts, payload."""
-    return classify_load_events(messages).where(F.col("reason").isNull()).drop("reason")
+def valid_events(classified: DataFrame) -> DataFrame:
+    """The valid events of :func:`classify_load_events`: partition, offset, action, eventType, status, ts, payload."""
+    return classified.where(F.col("reason").isNull()).drop("reason", "value")
 
 
-def invalid_load_events(messages: DataFrame) -> DataFrame:
-    """Invalid load-event messages: partition, offset, value, reason."""
-    doc = J.parse(F.col("value"))
-    return (
-        positions(messages, LOAD_EVENT_TOPIC)
-        .select("partition", "offset", "value", load_event_reason(doc).alias("reason"))
-        .where(F.col("reason").isNotNull())
-    )
+def invalid_events(classified: DataFrame) -> DataFrame:
+    """The invalid messages of :func:`classify_load_events`: partition, offset, value, reason."""
+    return classified.where(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason")
+
+
+def batch_table_status(events: DataFrame) -> DataFrame:
+    """Where each batch table stands after its load events, whatever order they arrived in.
+
+    Columns: table_name (trimmed, lower case), status and latest_ts of the
+    latest event (greatest ts, then offset, then partition), last_success_ts,
+    failures since then (all, without a success) and events.
+    """
+    named = events.select(
+        F.lower(F.btrim("payload.batchTable", F.lit(LINE_WHITESPACE))).alias("table_name"),
+        F.upper(F.btrim("status", F.lit(LINE_WHITESPACE))).alias("status"), "ts", "offset", "partition")
+    per_time = named.groupBy("table_name", "status", "ts").agg(F.count("*").alias("n"), F.max(F.struct("offset", "partition")).alias("at"))
+    success = F.when(F.col("status") == "SUCCESS", F.col("ts"))
+    last = per_time.groupBy("table_name").agg(
+        F.max(F.struct("ts", "at", "status")).alias("latest"), F.max(success).alias("last_success_ts"), F.sum("n").alias("events"))
+    failed = per_time.where("status = 'FAILED'").select("table_name", "ts", "n").join(last, "table_name")
+    since = failed.where("last_success_ts is null or ts > last_success_ts").groupBy("table_name").agg(F.sum("n").alias("failures"))
+    return last.join(since, "table_name", "left").select(
+        "table_name", "latest.status", F.col("latest.ts").alias("latest_ts"), "last_success_ts", F.coalesce("failures", F.lit(0)).alias("failures"), "events")
 
 
 def load_event_decode(messages: DataFrame) -> DataFrame:
@@ -106,7 +123,7 @@ def load_event_json() -> Column:
 
 def load_event_encode(messages: DataFrame) -> DataFrame:
     """Valid load events encoded back to JSON: partition, offset, json."""
-    events = valid_load_events(messages)
+    events = valid_events(classify_load_events(messages))
     return events.select("partition", "offset", load_event_json().alias("json"))
 
 
@@ -123,7 +140,7 @@ def batch_record_roundtrip(messages: DataFrame) -> DataFrame:
     Columns: partition, offset, the four record strings, json.
     """
     doc = F.col("_doc")
-    staged = _parsed(messages, BATCH_ID_TOPIC).where(batch_record_reason(doc).isNull())
+    staged = _parsed(messages, BATCH_ID_TOPIC).drop("value").where(batch_record_reason(doc).isNull())
     decoded = staged.select("partition", "offset", *(J.string_field(doc, f"$.{k}").alias(k) for k in BATCH_RECORD_FIELDS))
     return decoded.withColumn("json", F.to_json(F.struct(*BATCH_RECORD_FIELDS)))
 

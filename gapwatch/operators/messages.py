@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapwatch.functions.jsonfields import parse_list
+from gapwatch.functions.jsonfields import with_list
 from gapwatch.functions.logline import LINE_WHITESPACE, MONTHS, render_log_time, wall_clock_as_utc
 from gapwatch.operators.ordering import number_within
 
@@ -110,9 +110,7 @@ def decode_objects(messages: DataFrame) -> DataFrame:
     reason ``bad_message``.
     """
     trimmed = F.btrim(F.col("value"), F.lit(LINE_WHITESPACE))
-    parsed = distinct_positions(messages).where(trimmed != "").select(
-        *POSITION, parse_list(trimmed).alias("_items")
-    )
+    parsed = with_list(distinct_positions(messages).where(trimmed != ""), trimmed, "_items").select(*POSITION, "_items")
     all_objects = F.forall("_items", lambda o: F.schema_of_variant(o).startswith("OBJECT"))
     checked = parsed.select(*POSITION, "_items", F.coalesce(all_objects, F.lit(False)).alias("_ok"))
     bad = checked.where(~F.col("_ok")).select(

@@ -7,7 +7,7 @@ number of clients is spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapwatch.operators.ordering import top_k_per_group
@@ -89,3 +89,23 @@ def late_lines(requests: DataFrame, block_lines: int = 65536) -> DataFrame:
         "event_ts",
         (F.unix_seconds(F.col("_prior")) - F.unix_seconds(F.col("event_ts"))).alias("lateness_s"),
     )
+
+
+def overload_episodes(requests: DataFrame, factor: int = 3) -> DataFrame:
+    """Unbroken runs of minutes in which a file has more than ``factor`` times its usual requests.
+
+    The usual level is a file's requests divided by the minutes that have any.
+    Columns: file_name, episode_start, minutes, requests, clients,
+    top_client_requests.  Windows see one row per file and minute; clients
+    are counted from per-minute counts of the overloaded minutes only.
+    """
+    per_client = requests.groupBy("file_name", F.floor(F.unix_seconds("event_ts") / 60).alias("minute"), "ip_address").agg(F.count("*").alias("n"))
+    per_minute = per_client.groupBy("file_name", "minute").agg(F.sum("n").alias("in_minute"))
+    usual = per_minute.groupBy("file_name").agg(F.sum("in_minute").alias("total"), F.count("*").alias("active"))
+    overloaded = per_minute.join(usual, "file_name").where(F.col("in_minute") * F.col("active") > factor * F.col("total"))
+    in_order = Window.partitionBy("file_name").orderBy("minute")
+    runs = overloaded.select("file_name", "minute", (F.col("minute") - F.row_number().over(in_order)).alias("run"))
+    sent = per_client.join(runs, ["file_name", "minute"]).groupBy("file_name", "run", "ip_address").agg(F.sum("n").alias("n"))
+    clients = sent.groupBy("file_name", "run").agg(F.sum("n").alias("requests"), F.count("*").alias("clients"), F.max("n").alias("top_client_requests"))
+    spans = runs.groupBy("file_name", "run").agg(F.timestamp_seconds(F.min("minute") * 60).alias("episode_start"), F.count("*").alias("minutes"))
+    return spans.join(clients, ["file_name", "run"]).drop("run")

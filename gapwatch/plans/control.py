@@ -26,12 +26,23 @@ def load_event_intake(spark: SparkSession, folder: str, out_dir: str | None = No
     events are returned as read back from their table.
     """
     target = out_dir or workspace(spark, "load-events")
-    messages = control_messages(spark, folder)
-    events.invalid_load_events(messages).write.mode("errorifexists").parquet(f"{target}/rejects")
-    events.valid_load_events(messages).write.mode("errorifexists").parquet(f"{target}/events")
+    classified = events.classify_load_events(control_messages(spark, folder)).persist()
+    events.invalid_events(classified).write.mode("errorifexists").parquet(f"{target}/rejects")
+    events.valid_events(classified).write.mode("errorifexists").parquet(f"{target}/events")
+    classified.unpersist()
     return spark.read.parquet(f"{target}/events")
 
 
+def batch_table_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest status, last success and later failures of every batch table."""
+    return events.batch_table_status(events.valid_events(events.classify_load_events(control_messages(spark, folder))))
+
+
+def load_validity_chain(spark: SparkSession, folder: str) -> DataFrame:
+    """Each load of a table with the time range in which it was valid."""
+    return audit.validity_chain(read_table(spark, folder, "load_log"))
+
+
 def load_event_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Every load-event message classified valid or invalid, valid ones decoded."""
     return events.load_event_decode(control_messages(spark, folder))
@@ -293,3 +304,23 @@ ends AS (
   FROM commits c)
 SELECT topic, "partition", proc_cd, committed_at, committed_offset, end_offset, end_offset - committed_offset AS lag
 FROM ends"""
+
+BATCH_TABLE_STATUS_SQL = "WITH loaded AS (" + LOAD_EVENT_INTAKE_SQL + r"""),
+named AS (
+  SELECT *, lower(trim(payload.batchTable, ' ' || chr(9) || chr(13) || chr(10))) AS table_name, upper(trim(status, ' ' || chr(9) || chr(13) || chr(10))) AS state FROM loaded),
+last AS (SELECT table_name, max(ts) FILTER (state = 'SUCCESS') AS success FROM named GROUP BY ALL)
+SELECT table_name, arg_max(state, (ts, "offset", "partition")) AS status, max(ts) AS latest_ts, any_value(success) AS last_success_ts,
+       count(*) FILTER (state = 'FAILED' AND (success IS NULL OR ts > success)) AS failures, count(*) AS events
+FROM named JOIN last USING (table_name) GROUP BY table_name"""
+
+LOAD_VALIDITY_CHAIN_SQL = r"""
+WITH loads AS (
+  SELECT lower(trim(logl_tbl_nm, ' ' || chr(9) || chr(13) || chr(10))) AS table_name, asset_cd, appl_id, sys_eff_ts,
+         coalesce(nom_bus_eff_ts, TIMESTAMPTZ '1800-01-01 00:00:00+00') AS valid_from, coalesce(nom_bus_expry_ts, TIMESTAMPTZ '2999-12-31 00:00:00+00') AS own_end
+  FROM load_log),
+counted AS (
+  SELECT * FROM loads
+  QUALIFY row_number() OVER (PARTITION BY table_name, asset_cd, valid_from ORDER BY sys_eff_ts DESC, appl_id DESC, own_end DESC) = 1),
+chained AS (
+  SELECT *, least(own_end, lead(valid_from) OVER (PARTITION BY table_name, asset_cd ORDER BY valid_from) - INTERVAL 1 SECOND) AS valid_to FROM counted)
+SELECT table_name, asset_cd, valid_from, valid_to, appl_id, sys_eff_ts FROM chained WHERE valid_to >= valid_from"""

@@ -58,7 +58,7 @@ def test_text_after_a_json_value_is_refused(spark):
     broken = ['{"a":1} junk', '{"a":1}] junk', '{"a":1}],[1', '{"a":1}{"a":1}', '{"a":1}}', '{"a":1},', ""]
     whole = ['{"a":1}', ' {"a":{"b":[1]}} ', "7"]
     rows = spark.createDataFrame([(text,) for text in [*broken, *whole, None]], "value string")
-    read = {row[0]: row[1] for row in rows.select("value", jsonfields.parse(rows["value"]).isNotNull()).collect()}
+    read = {row[0]: row[1] for row in jsonfields.with_document(rows, rows["value"], "doc").select("value", "doc").selectExpr("value", "doc is not null").collect()}
     assert read == {**dict.fromkeys([*broken, None], False), **dict.fromkeys(whole, True)}
     wire = spark.createDataFrame([("t", 0, k, text, None) for k, text in enumerate([*broken[:5], whole[0] + "," + whole[1]])], MESSAGE)
     rejects = {(row["offset"], row["reason"]) for row in messages.message_rejects(wire).collect()}
