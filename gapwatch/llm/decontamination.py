@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapwatch.llm.common import per_batch, text_bytes
+from gapwatch.llm.common import per_batch, stored, text_bytes
 
 _LETTERS = bytes(c if 48 <= c < 58 or 97 <= c < 123 or c > 127 else c + 32 if 65 <= c < 91 else 32 for c in range(256))
 
@@ -78,7 +78,8 @@ def benchmark_overlap(
     an id or without words are never found; repeated items count once.
 
     The benchmark is searched in blocks of ``block_items`` items, one after
-    the other, so no task and no broadcast holds more than one block.
+    the other.  The result is stored between blocks, so no task and no
+    broadcast holds more than one block.
     """
     wanted = benchmark.where("item_id is not null and text is not null").select("item_id", "text")
     blocks = wanted.count() // block_items + 1
@@ -105,7 +106,7 @@ def benchmark_overlap(
 
     for k in range(blocks):
         block = wanted.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == k).collect()
-        found = found.mapInPandas(marking([tuple(row) for row in block]), found.schema)
+        found = (stored(found, "searched-texts") if k else found).mapInPandas(marking([tuple(row) for row in block]), found.schema)
     n_hit = F.length(F.translate(F.col("hit").cast("string"), "\0", "")).cast("long")
     some, of = share
     return found.select("doc_id", "n_words", n_hit.alias("n_hit"), "items").withColumn("contaminated", (F.col("n_hit") > 0) & (of * F.col("n_hit") >= some * F.col("n_words")))

@@ -61,12 +61,13 @@ def fit(labelled: DataFrame, per_language: int = 500, clusters: int = 4) -> Cent
 
     At most about ``per_language`` different texts of each language are used,
     chosen by a hash of the text, so the driver holds a bounded sample at any table size.
+    Without labelled texts no language is known, and every prediction is ``und``.
     """
     labelled = labelled.where("text is not null and lang is not null")
     different = labelled.select("lang", F.xxhash64("text", F.lit(1)).alias("key")).distinct()
     held = {row["lang"]: row["count"] for row in different.groupBy("lang").count().collect()}
     if not held:
-        raise ValueError("no labelled text to learn languages from")
+        return Centroids([], np.zeros(0, int), np.zeros((0, 0), np.float32), np.zeros(0, np.float32), np.zeros(0))
     share = F.create_map(*[F.lit(x) for lang, count in held.items() for x in (lang, per_language / count)])
     some = labelled.where(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30)).distinct()
 
@@ -96,7 +97,7 @@ def predict(docs: DataFrame, model: Centroids, id_col: str = "doc_id", text_col:
     def work(batch: pd.DataFrame) -> pd.DataFrame:
         texts = batch.pop("text")
         lang, score, rejected = np.full(len(batch), "und", object), np.zeros(len(batch)), np.ones(len(batch), bool)
-        known = np.flatnonzero([text is not None and _LETTER.search(text) is not None for text in texts])
+        known = np.flatnonzero([bool(model.languages) and text is not None and _LETTER.search(text) is not None for text in texts])
         for k in range(0, len(known), 256):
             at = known[k : k + 256]
             near = _unit(np.stack([trigrams(text) for text in texts.iloc[at]]) * model.rarity) @ model.centroids.T

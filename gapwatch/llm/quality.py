@@ -116,14 +116,17 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> Model:
 
     At most about ``sample`` labelled and ``sample`` unlabelled texts are used,
     so the driver holds a bounded number of small vectors at any table size.
+    Without a text that is labelled as good there is nothing to compare with,
+    and every text scores 1.
     """
+    docs = docs.select("doc_id", "text")
     known = labels.where("doc_id is not null and label is not null").groupBy("doc_id").agg(F.min("label").cast("int").alias("label"))
     share = min(1, sample / max(1, known.count()))
     known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
     labelled, values = _sampled(docs.join(known, "doc_id"), 2 * sample)
     unlabelled, _ = _sampled(docs.select(F.lit(0).alias("label"), "text"), sample)
     if not (values == 1).any():
-        raise ValueError("no text is labelled as good")
+        return Model(np.zeros(12), np.ones(12), np.zeros(13), 0.0, 30.0)
     return learn(labelled[values == 1], unlabelled, labelled, values)
 
 
