@@ -1,10 +1,8 @@
 """Topics: bounded reads of message ranges and publishing whole DataFrames.
 
-Two transports share one interface.  ``KafkaTopic`` uses Spark's Kafka
-source and sink (the ``spark-sql-kafka`` package must be on the classpath).
-``StoredTopic`` keeps messages as Parquet rows ``(topic, partition, offset,
-key, value, published_at)`` in a folder, which is how message tables are
-replayed and how the jobs run where no broker is available.
+``KafkaTopic`` uses Spark's Kafka source and sink (the ``spark-sql-kafka``
+package must be on the classpath).  Jobs that publish take any topic with its methods
+``publish``, ``read`` and ``read_stream``.
 
 Reads return the envelope ``(value, topic, partition, offset)`` with each
 position once, even when a message was delivered twice.
@@ -12,12 +10,13 @@ position once, even when a message was delivered twice.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+
 def envelope(messages: DataFrame) -> DataFrame:
     """Messages as the envelope, value as text, each position once."""
     return messages.select(
@@ -52,18 +51,36 @@ class KafkaTopic:
     bootstrap_servers: str
     topic: str
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All retained messages as a bounded batch."""
+    def range_options(self, starts: dict[int, int] | None = None, ends: dict[int, int] | None = None) -> dict[str, str]:
+        """Source options for the offsets from ``starts`` to before ``ends``, per partition.
+
+        A range must name every partition of the topic.  Without one, the
+        read begins at the earliest or ends at the latest retained message.
+        """
+
+        def offsets(per_partition: dict[int, int] | None, otherwise: str) -> str:
+            if per_partition is None:
+                return otherwise
+            return json.dumps({self.topic: {str(partition): offset for partition, offset in sorted(per_partition.items())}})
+
+        return {"startingOffsets": offsets(starts, "earliest"), "endingOffsets": offsets(ends, "latest")}
+
+    def read(self, spark: SparkSession, starts: dict[int, int] | None = None, ends: dict[int, int] | None = None) -> DataFrame:
+        """A bounded batch of messages; only the range of ``range_options`` is fetched from the broker."""
         return (
             spark.read.format("kafka")
             .option("kafka.bootstrap.servers", self.bootstrap_servers)
             .option("subscribe", self.topic)
-            .option("startingOffsets", "earliest")
-            .option("endingOffsets", "latest")
+            .options(**self.range_options(starts, ends))
             .option("failOnDataLoss", "false")
             .load()
         )
 
+    def read_after(self, spark: SparkSession, resume: DataFrame) -> DataFrame:
+        """The messages from each partition's ``resume_offset`` on (see ``offsets.resume_offsets``); one row per partition."""
+        starts = {row["partition"]: row["resume_offset"] for row in resume.where(F.col("topic") == self.topic).collect()}
+        return self.read(spark, starts or None)
+
     def read_stream(self, spark: SparkSession, max_offsets_per_trigger: int | None = None) -> DataFrame:
         reader = (
             spark.readStream.format("kafka")
@@ -85,38 +102,3 @@ class KafkaTopic:
             .option("topic", self.topic)
             .save()
         )
-
-
-@dataclass(frozen=True)
-class StoredTopic:
-    """A topic kept as Parquet message rows under ``path``."""
-
-    path: str
-    topic: str
-    partitions: int = 4
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path).where(F.col("topic") == self.topic)
-
-    def publish(self, values: DataFrame, column: str = "value") -> None:
-        """Append each row of ``values`` as one keyless message.
-
-        Rows keep the partition of the task that writes them (modulo the
-        topic's partition count); offsets are unique and rise within a
-        partition, and a later publish starts above every earlier offset.
-        """
-        spark = values.sparkSession
-        try:
-            base = spark.read.parquet(self.path).agg(F.max("offset")).first()[0]
-        except AnalysisException:
-            base = None
-        start = 0 if base is None else base + 1
-        rows = values.select(
-            F.lit(self.topic).alias("topic"),
-            F.pmod(F.spark_partition_id(), F.lit(self.partitions)).cast("int").alias("partition"),
-            (F.lit(start) + F.monotonically_increasing_id()).cast("long").alias("offset"),
-            F.lit(None).cast("string").alias("key"),
-            F.col(column).cast("string").alias("value"),
-            F.current_timestamp().alias("published_at"),
-        )
-        rows.write.mode("append").parquet(self.path)

@@ -12,7 +12,7 @@ from gapwatch.operators import audit, events, history
 from gapwatch.plans import catalog, control, exports
 from gapwatch.schemas import HISTORY, LEDGER, LOAD_LOG
 from gapwatch.session import workspace, workspace_database
-from gapwatch.sources import files, tables
+from gapwatch.sources import files, tables, topics
 
 UTC = dt.timezone.utc
 
@@ -178,3 +178,10 @@ def test_partition_stats_match_stored_rows_and_the_catalog(spark, sf01):
                           f"{tables.partition_spec({'file_name': largest})}").collect()
     statistics = [r["data_type"] for r in described if r["col_name"] == "Partition Statistics"]
     assert statistics and f"{stats[0]['row_count']} rows" in statistics[0]
+
+
+def test_kafka_ranges_are_handed_to_the_source():
+    topic = topics.KafkaTopic("broker:9092", "weblog-requests")
+    assert topic.range_options() == {"startingOffsets": "earliest", "endingOffsets": "latest"}
+    assert topic.range_options({1: 7, 0: 23}, {0: 30, 1: 9}) == {
+        "startingOffsets": '{"weblog-requests": {"0": 23, "1": 7}}', "endingOffsets": '{"weblog-requests": {"0": 30, "1": 9}}'}

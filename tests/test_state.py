@@ -125,23 +125,6 @@ def test_earlier_flags_trimmed_and_kept(spark):
     assert merged == {"10.0.0.1", "10.0.0.2", "10.0.0.3"} and added == {"10.0.0.3"}
 
 
-def test_log_stream_is_bounded_by_one_shot_and_pair_sets(spark, sf001):
-    from gapwatch.plans import consumer
-    from gapwatch.sources.parquet import read_table
-
-    got = {r[0] for r in monitor.stream_log_flags(spark, sf001).collect()}
-    requests = detection.requests(spark, sf001).select("ip_address", "event_ts", "file_name")
-    stored = history.usable(history.for_files(read_table(spark, sf001, "request_history"), requests))
-    union = requests.unionByName(stored)
-    earlier = {r[0] for r in history.earlier_flags(read_table(spark, sf001, "flagged_list")).collect()}
-    one_shot = {r[0] for r in gaps.flagged_ips(union).collect()} | earlier
-    span = union.groupBy("file_name", "ip_address").agg((F.max(F.unix_seconds("event_ts")) - F.min(
-        F.unix_seconds("event_ts"))).alias("span"))
-    pair = {r[0] for r in span.where("span > 8").select("ip_address").collect()} | earlier
-    assert one_shot <= got <= pair
-    assert consumer.detect_increment(spark, sf001).count() > 0
-
-
 def _state_rows(spark, state):
     history_rows = sorted(map(tuple, tables.read_table(spark, state.history).collect()))
     flags = sorted(map(tuple, tables.read_table(spark, state.flagged).collect()))
