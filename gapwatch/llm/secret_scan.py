@@ -43,28 +43,31 @@ ALPHABETS = [
 BINS, STEPS = 8, 300
 
 
-SPAN = "array<struct<start:int,rank:int,end:int,counted:int,hit:string>>"
-
-
-def _spans(text: Column, hits: Column, pattern: str, group: int, least: int, rank: int) -> Column:
-    """Spans of the non-overlapping matches whose ``group`` is long enough, from the lengths of what lies between them."""
+def _matches(text: Column, hits: Column, pattern: str, group: int, rank: int) -> Column:
+    """The matches of one pattern in order, each with the length of what lies before it; only random strings keep their text."""
     gaps, parts = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
+    sized = F.zip_with(hits, parts, lambda hit, part: F.struct(hit.alias("hit"), F.length(part).alias("counted")))
+    kept = (lambda hit: hit) if rank == len(KNOWN) else (lambda hit: F.lit(None).cast("string"))
+    return F.zip_with(sized, F.slice(gaps, F.lit(1), F.size(hits)), lambda m, gap: F.struct(
+        F.lit(rank).alias("rank"), F.length(gap).alias("gap"), F.length(m["hit"]).alias("length"), m["counted"].alias("counted"), kept(m["hit"]).alias("hit")))
 
-    def add(done: Column, x: Column) -> Column:
-        start = done["at"] + F.length(x["gap"])
-        end = start + F.length(x["hit"])
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.length(x["part"]).alias("counted"), x["hit"].alias("hit"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
-    zipped = F.zip_with(
-        F.zip_with(hits, parts, lambda h, p: F.struct(h.alias("hit"), p.alias("part"))),
-        F.slice(gaps, F.lit(1), F.size(hits)),
-        lambda h, g: F.struct(h["hit"].alias("hit"), h["part"].alias("part"), g.alias("gap")),
-    )
-    none = F.array().cast(SPAN)
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    found = F.filter(F.aggregate(zipped, start, add, lambda done: done["spans"]), lambda s: s["counted"] >= least)
-    return F.when(F.size(hits) > 0, found).otherwise(none)
+def _spans(matches: DataFrame) -> DataFrame:
+    """Known forms, and random strings that overlap none: ``row, start, rank, end, counted, hit``.
+
+    Running sums give the places, so the work grows with the number of
+    matches, however many one text has.
+    """
+    least = F.array(*[F.lit(length) for *_, length in [*KNOWN, RANDOM]])
+    end = F.sum(F.col("gap") + F.col("length")).over(Window.partitionBy("row", "rank").orderBy("place")).cast("int")
+    spans = matches.repartition("row").withColumn("end", end).where(F.col("counted") >= least[F.col("rank")])
+    spans = spans.select("row", (F.col("end") - F.col("length")).alias("start"), "rank", "end", "counted", "hit")
+    in_order = Window.partitionBy("row").orderBy("start", "rank")
+    known = F.col("rank") < len(KNOWN)
+    # Random strings never overlap each other, so what starts next inside one is a known form.
+    begun, next_start = F.max(F.when(known, F.col("end"))).over(in_order), F.lead("start").over(in_order)
+    overlaps = F.coalesce(begun > F.col("start"), F.lit(False)) | F.coalesce(next_start < F.col("end"), F.lit(False))
+    return spans.withColumn("apart", known | ~overlaps).where("apart").drop("apart")
 
 
 def _tail(z: Column) -> Column:
@@ -123,20 +126,21 @@ def secrets(docs: DataFrame, share: float = 0.01, id_col: str = "doc_id", text_c
     kinds = [*KNOWN, RANDOM]
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     hits = texts.select("*", *[F.regexp_extract_all("text", F.lit(pattern), F.lit(0)).alias(f"hits_{name}") for name, pattern, _, _ in kinds])
-    spans = hits.select("doc_id", *[_spans(F.col("text"), F.col(f"hits_{name}"), pattern, group, least, k).alias(name) for k, (name, pattern, group, least) in enumerate(kinds)])
-    spans = spans.select("doc_id", F.concat(*[name for name, *_ in KNOWN]).alias("base"), "random")
-
-    def plain(s: Column) -> Column:
-        return F.struct(s["start"].alias("start"), s["rank"].alias("rank"), s["end"].alias("end"))
+    matches = F.concat(*[_matches(F.col("text"), F.col(f"hits_{name}"), pattern, group, k) for k, (name, pattern, group, _) in enumerate(kinds)])
+    rows = stored(hits.select(F.monotonically_increasing_id().alias("row"), "doc_id", matches.alias("matches")), "secret-matches")
 
-    apart = F.filter("random", lambda r: ~F.exists("base", lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"])))
-    tested = F.transform(apart, lambda r: F.struct(F.floor(F.log2(r["counted"])).cast("int").alias("band"), failure(r["hit"]).alias("fails"), plain(r).alias("span")))
-    found = stored(spans.select("doc_id", F.array_sort(F.transform("base", plain)).alias("base"), tested.alias("tested")), "secret-spans")
+    spans = _spans(rows.select("row", F.posexplode("matches").alias("place", "m")).select("row", "place", "m.*"))
+    random = F.col("rank") == len(KNOWN)
+    tested = stored(spans.select(
+        "row", "start", "rank", "end", F.when(random, F.floor(F.log2("counted"))).cast("int").alias("band"), F.when(random, failure(F.col("hit"))).alias("fails")), "secret-spans")
 
-    limits = _limits(found.select(F.explode("tested").alias("t")).select("t.*"), share)
+    limits = _limits(tested.where(random), share)
     limit_of = F.create_map(*[F.lit(x) for band in range(32) for x in (band, limits.get(band, STEPS + 1))])
-    random = F.transform(F.filter("tested", lambda t: t["fails"] < limit_of[t["band"]]), lambda t: t["span"])
-    return found.select("doc_id", "base", random.alias("random"))
+    span = F.struct("start", "rank", "end")
+    found = tested.groupBy("row").agg(
+        F.array_sort(F.collect_list(F.when(~random, span))).alias("base"), F.array_sort(F.collect_list(F.when(random & (F.col("fails") < limit_of[F.col("band")]), span))).alias("random"))
+    none = F.array().cast("array<struct<start:int,rank:int,end:int>>")
+    return rows.select("row", "doc_id").join(found, "row", "left").select("doc_id", *[F.coalesce(name, none).alias(name) for name in ("base", "random")])
 
 
 def listed(spans: Column) -> Column:
