@@ -48,8 +48,10 @@ def _matches(text: Column, hits: Column, pattern: str, group: int, rank: int) ->
     gaps, parts = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
     sized = F.zip_with(hits, parts, lambda hit, part: F.struct(hit.alias("hit"), F.length(part).alias("counted")))
     kept = (lambda hit: hit) if rank == len(KNOWN) else (lambda hit: F.lit(None).cast("string"))
-    return F.zip_with(sized, F.slice(gaps, F.lit(1), F.size(hits)), lambda m, gap: F.struct(
+    found = F.zip_with(sized, F.slice(gaps, F.lit(1), F.size(hits)), lambda m, gap: F.struct(
         F.lit(rank).alias("rank"), F.length(gap).alias("gap"), F.length(m["hit"]).alias("length"), m["counted"].alias("counted"), kept(m["hit"]).alias("hit")))
+    # Most texts have no match and are searched only once.
+    return F.when(F.size(hits) > 0, found).otherwise(F.array().cast("array<struct<rank:int,gap:int,length:int,counted:int,hit:string>>"))
 
 
 def _spans(matches: DataFrame) -> DataFrame:
