@@ -62,6 +62,15 @@ class Shard:
             self.size += len(words)
             start = end
 
+    def taken(self) -> tuple[np.ndarray, np.ndarray]:
+        """All tokens and hashes, which the shard gives up, as it does the numbers of its words.
+
+        The numbers refer to their shard, so they would otherwise keep it in memory.
+        """
+        taken = np.concatenate(self.tokens), np.array(self.hashes, np.uint64)
+        self.tokens, self.hashes, self.numbers = [], [0], {}
+        return taken
+
 
 class Numbers(dict):
     """Numbers of one language's words in a shard; a new word gets the next one."""
@@ -77,8 +86,8 @@ class Numbers(dict):
         return number
 
 
-def _per_shard(count: Callable[[np.ndarray, np.ndarray, Shard], Iterator[pa.RecordBatch]], shard_tokens: int):
-    """A ``mapInArrow`` function over (text, lang) that hands on the tokens and hashes of each shard.
+def _per_shard(count: Callable[[np.ndarray, np.ndarray, list[tuple[str, bytes]]], Iterator[pa.RecordBatch]], shard_tokens: int):
+    """A ``mapInArrow`` function over (text, lang) that hands on the tokens, hashes and names of each shard.
 
     A shard is full after the text that brings it to ``shard_tokens``.
     """
@@ -89,10 +98,10 @@ def _per_shard(count: Callable[[np.ndarray, np.ndarray, Shard], Iterator[pa.Reco
             for text, lang in zip(batch.column(0), batch.column(1), strict=True):
                 shard.add(text.as_py(), lang.as_py())
                 if shard.size >= shard_tokens:
-                    yield from count(np.concatenate(shard.tokens), np.array(shard.hashes, np.uint64), shard)
+                    yield from count(*shard.taken(), shard.names)
                     shard = Shard()
         if shard.size:
-            yield from count(np.concatenate(shard.tokens), np.array(shard.hashes, np.uint64), shard)
+            yield from count(*shard.taken(), shard.names)
 
     return run
 
@@ -108,8 +117,8 @@ def _counted(hashes: np.ndarray, counts: np.ndarray, **others: list) -> Iterator
         yield pa.RecordBatch.from_pydict(columns | {name: values[start : start + 100_000] for name, values in others.items()})
 
 
-def _words(tokens: np.ndarray, hashes: np.ndarray, shard: Shard) -> Iterator[pa.RecordBatch]:
-    lang, word = zip(*shard.names[1:], strict=True) if len(hashes) > 1 else ((), ())
+def _words(tokens: np.ndarray, hashes: np.ndarray, names: list[tuple[str, bytes]]) -> Iterator[pa.RecordBatch]:
+    lang, word = zip(*names[1:], strict=True) if len(hashes) > 1 else ((), ())
     counts = np.bincount(tokens, minlength=len(hashes))
     return _counted(hashes[1:, None], counts[1:], lang=list(lang), word=[w.decode("utf-8", "replace") for w in word])
 
@@ -156,7 +165,8 @@ def _pairs(words: np.ndarray, parts: int, least: int):
     A count of ``least`` stands for any higher one, so that counts are short.
     """
 
-    def count(tokens: np.ndarray, hashes: np.ndarray, _: Shard) -> Iterator[pa.RecordBatch]:
+    def count(tokens: np.ndarray, hashes: np.ndarray, names: list[tuple[str, bytes]]) -> Iterator[pa.RecordBatch]:
+        names.clear()
         linked = _linked(tokens, hashes, words)
         for found, counts in phrases(linked_runs(tokens, linked, 2), 2, 2):
             key = phrase_hash(hashes[found])
@@ -192,7 +202,8 @@ def _linked(tokens: np.ndarray, hashes: np.ndarray, words: np.ndarray) -> np.nda
 def _phrases(words: np.ndarray, pairs: np.ndarray):
     """Count the phrases of a shard whose words and pairs may be frequent."""
 
-    def count(tokens: np.ndarray, hashes: np.ndarray, _: Shard) -> Iterator[pa.RecordBatch]:
+    def count(tokens: np.ndarray, hashes: np.ndarray, names: list[tuple[str, bytes]]) -> Iterator[pa.RecordBatch]:
+        names.clear()
         linked = _linked(tokens, hashes, words)
         at = np.flatnonzero(linked)
         linked[at] = passes(pairs, hashes[np.stack([tokens[at], tokens[at + 1]], axis=1)])

@@ -15,6 +15,8 @@ from functools import cached_property
 
 import numpy as np
 
+BLOCK_ROWS = 1 << 18
+
 
 class Rotations:
     """The sorted rotations of a list of word numbers; 0 separates pieces of text."""
@@ -32,7 +34,7 @@ class Rotations:
             width += step
             if width < self.depth:
                 rank = np.unique(rank, return_inverse=True)[1]
-        return np.argsort(rank, kind="stable")
+        return np.argsort(rank, kind="stable").astype(np.int32)
 
     @cached_property
     def before(self) -> np.ndarray:
@@ -51,8 +53,15 @@ class Rotations:
 
         A phrase is the interval of ``size`` rows from ``low`` here and from
         ``mirror`` in the index of the reversed list.  The result has the
-        same form.
+        same form.  About ``BLOCK_ROWS`` rows are looked at together, so a large
+        index needs little memory beside itself.
         """
+        block = (np.cumsum(size) - 1) // BLOCK_ROWS
+        cuts = np.flatnonzero(np.diff(block, prepend=-1))
+        found = [self._extended(low[a:b], mirror[a:b], size[a:b]) for a, b in zip(cuts, [*cuts[1:], len(size)], strict=True)]
+        return tuple(np.concatenate(column) for column in zip(*found, strict=True))
+
+    def _extended(self, low: np.ndarray, mirror: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         offset = np.cumsum(size) - size
         rows = np.arange(size.sum()) - np.repeat(offset - low, size)
         key = np.repeat(np.arange(len(size)) * (int(self.tokens.max()) + 1), size) + self.before[rows]
@@ -62,13 +71,13 @@ class Rotations:
         row = rows[by_word[first]]
         phrase = np.searchsorted(offset, first, side="right") - 1
         word = self.before[row] > 0
-        return self.step_back[row][word], (mirror[phrase] + first - offset[phrase])[word], count[word]
+        return self.step_back[row][word], (mirror[phrase] + first - offset[phrase])[word].astype(np.int32), count[word].astype(np.int32)
 
 
 def phrases(tokens: np.ndarray, shortest: int, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Count every phrase of ``shortest`` to ``longest`` words (two at least) that holds no 0.
 
-    ``tokens`` ends with a 0.  Yields, for each length, the phrases as rows of word numbers and
+    ``tokens`` ends with a 0.  Yields, for each length, blocks of phrases as rows of word numbers and
     their counts.
     """
     forward, backward = Rotations(tokens, longest), Rotations(tokens[::-1], longest)
@@ -84,4 +93,6 @@ def phrases(tokens: np.ndarray, shortest: int, longest: int) -> Iterator[tuple[n
         else:
             mirror, low, size = backward.extended(mirror, low, size)
         if length >= shortest:
-            yield tokens[forward.order[low][:, None] + np.arange(length)], size
+            for start in range(0, len(size), BLOCK_ROWS):
+                at = forward.order[low[start : start + BLOCK_ROWS]]
+                yield tokens[at[:, None] + np.arange(length)], size[start : start + BLOCK_ROWS]

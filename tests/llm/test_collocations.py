@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
+import weakref
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -19,6 +21,25 @@ def test_the_index_counts_every_phrase_once(length, words):
     assert sorted(found) == sorted((phrase, count) for phrase, count in expected.items() if 0 not in phrase)
 
 
+def test_the_index_needs_little_memory_beside_its_tokens():
+    tokens = np.append(np.random.default_rng(1).integers(0, 50_000, 2_000_000, np.int32), np.int32(0))
+    tracemalloc.start()
+    assert sum(int(counts.sum()) for _, counts in phrases(tokens, 2, 2)) > 1_900_000
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 70 * len(tokens)
+
+
+def test_a_shard_gives_up_its_words_before_they_are_counted():
+    shard = mining.Shard()
+    shard.add("the old mill by the river", "en")
+    numbers = weakref.ref(shard.numbers["en"])
+    tokens, hashes = shard.taken()
+    assert len(tokens) == 7
+    assert len(hashes) == 6
+    assert numbers() is None
+
+
 def _plain(rows, least, top):
     counts, totals = defaultdict(Counter), Counter()
     for lang, text in rows:
