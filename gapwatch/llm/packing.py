@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapwatch.llm.common import per_batch, stored
-from gapwatch.llm.tokens import token_ids
+from gapwatch.llm.tokens import token_ids, vocabulary_size
 
-SAMPLE, MOST_PARTITIONS = 4000, 20_000
+TELLING_SHARE, MOST_PARTITIONS = 2000, 20_000
 
 
 class Bm25:
@@ -88,33 +88,35 @@ def fill(docs: list[np.ndarray], window: int) -> list[tuple[int, int, int, int,
             seed, last = None, seed
 
 
-def token_rarity(texts: DataFrame, rows: int, tokenizer: str) -> np.ndarray:
-    """How telling each token id is, from about ``SAMPLE`` of the texts; 0 for ids that no two of them share."""
+def token_rarity(held: DataFrame, rows: int, size: int) -> np.ndarray:
+    """How telling each of ``size`` token ids is among ``rows`` documents; 0 for ids too rare to bring documents together.
+
+    Each row of ``held`` has the number of documents per id, as 32-bit integers, for some of the documents.
+    An id must be in one of ``TELLING_SHARE`` documents, and in two at least.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = np.zeros(0, int)
         for batch in batches:
-            for text in batch["text"]:
-                ids = np.unique(np.frombuffer(token_ids(text, tokenizer), "<u4"))
-                if len(ids) and ids[-1] >= len(held):
-                    held = np.pad(held, (0, int(ids[-1]) + 1 - len(held)))
-                held[ids] += 1
-        found = np.flatnonzero(held)
-        yield pd.DataFrame({"id": found, "held": held[found]})
-
-    sample = texts.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(rows // SAMPLE + 1)) == 0)
-    held = sample.select("text").mapInPandas(count, "id long, held long").groupBy("id").agg(F.sum("held").alias("held")).where("held > 1").toPandas()
-    rarity = np.zeros(int(held["id"].max()) + 1 if len(held) else 1, np.float32)
-    rarity[held["id"]] = np.log1p(min(rows, SAMPLE) / held["held"])
+            for part in batch["held"]:
+                counts = np.frombuffer(part, "<u4")
+                found = np.flatnonzero(counts)
+                yield pd.DataFrame({"id": found, "held": counts[found].astype(np.int64)})
+
+    counted = held.mapInPandas(count, "id long, held long").groupBy("id").agg(F.sum("held").alias("held"))
+    counted = counted.where(F.col("held") >= max(2, rows // TELLING_SHARE)).toPandas()
+    rarity = np.zeros(size, np.float32)
+    rarity[counted["id"]] = np.log1p(rows / counted["held"])
     return rarity
 
 
 def telling(ids: np.ndarray, rarity: np.ndarray) -> list[int]:
     """The three most telling token ids of a document, the best first; -1 where it has fewer."""
-    ids, counts = np.unique(ids[ids < len(rarity)], return_counts=True)
-    weight = rarity[ids] * counts / (counts + 1)
-    best = np.argsort(-weight, kind="stable")[:3]
-    return [*ids[best[weight[best] > 0]].tolist(), -1, -1, -1][:3]
+    ids, counts = np.unique(ids[rarity[ids] > 0], return_counts=True)
+    weight, best = rarity[ids] * counts / (counts + 1), [-1, -1, -1]
+    for k in range(min(3, len(ids))):
+        at = weight.argmax()
+        best[k], weight[at] = int(ids[at]), 0
+    return best
 
 
 def packed(
@@ -133,21 +135,26 @@ def packed(
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     rows = docs.count()
-    rarity = token_rarity(texts, rows, tokenizer)
-    end = np.array([end_id], "<u4").tobytes()
+    size = max(vocabulary_size(tokenizer), end_id + 1)
+    kind = "<u2" if size <= 1 << 16 else "<u4"
+    end = np.array([end_id], kind).tobytes()
 
-    def encode(batch: pd.DataFrame) -> pd.DataFrame:
-        ids = [token_ids(text, tokenizer) for text in batch.pop("text")]
-        keys = np.array([telling(np.frombuffer(x, "<u4"), rarity) for x in ids], int).reshape(-1, 3)
-        return batch.assign(first=keys[:, 0], second=keys[:, 1], third=keys[:, 2], ids=[x + end for x in ids])
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = np.zeros(size, "<u4")
+        for batch in batches:
+            ids = [np.frombuffer(token_ids(text, tokenizer), "<u4").astype(kind) for text in batch.pop("text")]
+            for one in ids:
+                held[np.unique(one)] += 1
+            yield batch.assign(ids=[one.tobytes() + end for one in ids], held=None)
+        yield pd.DataFrame({"doc_id": pd.array([None], "Int64"), "ids": [None], "held": [held.tobytes()]})
 
     def pack(shard: pd.DataFrame, sequence: int) -> pd.DataFrame:
         shard = shard.sort_values(["doc_id", "ids"], ignore_index=True)
-        ids = [np.frombuffer(x, "<u4") for x in shard["ids"]]
+        ids = [np.frombuffer(x, kind) for x in shard["ids"]]
         rows = pd.DataFrame(fill(ids, window), columns=["doc", "start", "length", "sequence_id", "offset"])
         rows["doc_id"] = shard["doc_id"].astype("Int64").to_numpy()[rows["doc"]]
         rows["doc_tokens"] = np.array([len(x) for x in ids])[rows["doc"]]
-        rows["ids"] = [ids[d][a : a + n].tobytes() for d, a, n in zip(rows["doc"], rows["start"], rows["length"], strict=True)]
+        rows["ids"] = [ids[d][a : a + n].astype("<u4").tobytes() for d, a, n in zip(rows["doc"], rows["start"], rows["length"], strict=True)]
         rows["sequence_id"] += sequence
         return rows[["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]]
 
@@ -164,8 +171,16 @@ def packed(
         if len(waiting):
             yield pack(waiting, sequence)
 
-    encoded = stored(texts.mapInPandas(per_batch(lambda: encode), "doc_id long, first int, second int, third int, ids binary").withColumn("row", F.monotonically_increasing_id()), "packing-tokens")
+    encoded = stored(texts.mapInPandas(encode, "doc_id long, ids binary, held binary").withColumn("row", F.monotonically_increasing_id()), "packing-tokens")
+    rarity = token_rarity(encoded.where("held is not null").select("held"), rows, size)
+
+    def add_key(batch: pd.DataFrame) -> pd.DataFrame:
+        keys = np.array([telling(np.frombuffer(x, kind)[:-1], rarity) for x in batch["ids"]], int).reshape(-1, 3)
+        return batch.assign(first=keys[:, 0], second=keys[:, 1], third=keys[:, 2])
+
+    keyed = encoded.where("held is null").select("doc_id", "ids", "row")
+    keyed = stored(keyed.mapInPandas(per_batch(lambda: add_key), "doc_id long, ids binary, row long, first int, second int, third int"), "packing-keys")
     order = ["first", "second", "third", F.xxhash64("doc_id"), "row"]
-    dealt = encoded.repartitionByRange(min(rows // shard_docs + 1, MOST_PARTITIONS), *order).sortWithinPartitions(*order)
+    dealt = keyed.repartitionByRange(min(rows // shard_docs + 1, MOST_PARTITIONS), *order).sortWithinPartitions(*order)
     parts = dealt.select(F.spark_partition_id().alias("part"), "doc_id", "ids")
     return parts.mapInPandas(pack_partition, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")

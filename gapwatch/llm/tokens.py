@@ -72,3 +72,8 @@ def token_ids(text: str | None, path: str) -> bytes:
         return words.encode(text or "")
     first, *rest = text.split(" ")
     return words.bare[first] + b"".join(map(words.__getitem__, rest))
+
+
+def vocabulary_size(path: str) -> int:
+    """One more than the highest id of the tokenizer file at ``path``."""
+    return max(Tokenizer.from_file(path).get_vocab().values()) + 1

@@ -83,6 +83,17 @@ def test_related_documents_share_sequences_across_shards(spark):
     assert np.mean(together) > 0.3
 
 
+def test_documents_with_a_rare_word_in_common_share_a_shard(spark):
+    # Made-up texts: five documents for each of 1,600 words that no others hold.
+    vocabulary = Tokenizer.from_file(_path("word_bpe_49k.json")).get_vocab()
+    words = [word for word in sorted(vocabulary) if word.isascii() and word.isalpha() and word.islower() and len(token_ids(word, _path("word_bpe_49k.json"))) == 4][-1600:]
+    texts = [(k, f"{words[k % 1600]} and so on") for k in range(8000)]
+    shards = defaultdict(set)
+    for row in packed(documents(spark, texts), _path("word_bpe_49k.json"), 1, window=256, shard_docs=400).select("doc_id", "sequence_id").collect():
+        shards[row["doc_id"] % 1600].add(row["sequence_id"] >> 32)
+    assert sum(len(held) > 1 for held in shards.values()) < 40
+
+
 def test_short_documents_fill_a_sequence_with_related_ones():
     docs = [np.array([k % 4, 10 + k, 1000], "<u4") for k in range(800)]
     pieces = fill(docs, 450)
