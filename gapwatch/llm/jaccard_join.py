@@ -4,7 +4,10 @@ Every shingle flips one bit of a text's sketch, so the bits in which two
 sketches differ are at most the shingles in which the texts differ.  Texts as
 similar as asked differ in at most ``d`` shingles, where ``d`` follows from
 their sizes.  With the sketch cut into more than ``d`` chunks, two such texts
-must agree on a whole chunk.  The join has these steps:
+must agree on a whole chunk.  Texts that consist mostly of common shingles have
+too few chunks that tell them apart.  Their first shingles, the rare ones
+before the common, are keys as well, and two such texts share one of these.
+The join has these steps:
 
 1. Texts with the same shingle set become one class.
 2. Each class sends the keys of its chunks, per band of sizes, to the part of
@@ -72,7 +75,7 @@ def _chunks(low: int, high: int, similarity: tuple[int, int]) -> tuple[int, int]
         empty = (needed + spare) * math.exp(-smallest / (needed + spare))
         if spare >= empty + 3 * math.sqrt(empty):
             return needed + spare, spare
-    spare = needed // 2 + 1  # short texts: some will have more empty chunks, and then send the keys of these too
+    spare = needed // 2 + 1  # short texts: some will have more empty chunks, and then send their first shingles too
     return needed + spare, spare
 
 
@@ -96,17 +99,22 @@ def chunk_keys(shingles: np.ndarray, similarity: tuple[int, int], common: np.nda
     ``common`` lists, in order, shingles of many texts.  They form one more chunk, which
     is never sent, so that a license line alone does not make two texts meet.
     Any list gives the same pairs in the end.
+
+    The key of an empty chunk would bring together texts that have nothing in common, so it is
+    never sent.  A set with too many empty chunks sends its first shingles
+    instead, the common ones last.  Similar sets share one of as many as a set may lack of the other, and one more.
     """
-    size, found = len(shingles), []
+    size, found, short = len(shingles), [], False
     if not size:
         return np.empty(0, np.uint64)
     number, low, high = _band(size, similarity)
     bands = [(number, low, high)]
     if size * similarity[1] // similarity[0] > high:
         bands.append(_band(high + 1, similarity))
-    rare = shingles
+    often = np.zeros(size, bool)
     if len(common):
-        rare = shingles[common[np.minimum(np.searchsorted(common, shingles), len(common) - 1)] != shingles]
+        often = common[np.minimum(np.searchsorted(common, shingles), len(common) - 1)] == shingles
+    rare = shingles[~often]
     for number, low, high in bands:
         if not most_different(2 * high, similarity):
             continue  # such sets are equal or not similar
@@ -114,7 +122,11 @@ def chunk_keys(shingles: np.ndarray, similarity: tuple[int, int], common: np.nda
         words = chunk_words(rare, chunks)
         keys = mix(words + mix(np.arange(chunks, dtype=np.uint64) + np.uint64(number << 40)))
         filled = words != 0
-        found.append(keys[filled] if chunks - filled.sum() <= spare else keys)
+        found.append(keys[filled])
+        short |= bool(chunks - filled.sum() > spare)
+    if short:
+        first = size - -(-size * similarity[0] // similarity[1]) + 1
+        found.append(mix(np.concatenate([rare, shingles[often]])[:first]))
     return np.concatenate(found) if found else np.empty(0, np.uint64)
 
 

@@ -11,7 +11,8 @@ import pytest
 
 from gapwatch.llm.components import components, smallest_reachable
 from gapwatch.llm.exact_dedup import exact_duplicates
-from gapwatch.llm.jaccard_join import _keys_by_part, _links_of_part, similar_texts
+from gapwatch.llm.jaccard_join import _keys_by_part, _links_of_part, chunk_keys, similar_texts
+from gapwatch.llm.shingles import shingle_set
 from tests.llm.rows import documents, invented, odd_texts
 
 
@@ -82,6 +83,15 @@ def test_unrelated_texts_hardly_ever_share_a_cluster():
     assert np.bincount(np.unique(clusters, return_inverse=True)[1]).max() < 10
 
 
+def test_texts_of_common_shingles_only_meet_just_their_own_copies():
+    families = [[f"{family}x{k}" for k in range(300)] for family in range(12)]
+    sets = [[shingle_set(" ".join([*words[:k], "edit", *words[k + 1 :]]), 5) for k in range(20, 280, 20)] for words in families]
+    common = np.sort(np.concatenate([shingle_set(" ".join(words), 5) for words in families]))
+    keys = [[set(chunk_keys(s, (80, 100), common).tolist()) for s in family] for family in sets]
+    assert all(a & b for family in keys for a, b in combinations(family, 2))
+    assert not any(set.union(*a) & set.union(*b) for a, b in combinations(keys, 2))
+
+
 @pytest.mark.parametrize("links_per_task", [30, 1000])
 def test_components_of_a_long_chain_and_a_star(spark, links_per_task):
     links = [(k, k + 1) for k in range(40)] + [(100, 100 + k) for k in range(1, 200)] + [(7, 7)]
