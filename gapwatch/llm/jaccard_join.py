@@ -27,6 +27,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -41,6 +42,8 @@ from gapwatch.llm.shingles import mix, shingle_set
 KEYS_PER_PART = 2_000_000
 KEY_BYTES = 5
 PIVOTS = 32
+COMMON_SHARE = 1_000_000
+COUNTED_AT_ONCE = 4_000_000
 
 
 def most_different(total: int, similarity: tuple[int, int]) -> int:
@@ -142,15 +145,33 @@ def _describe(width: int):
     return per_batch(lambda: work)
 
 
-def common_shingles(texts: DataFrame, width: int, rows: int, sample: int = 8_000, least: int = 5) -> np.ndarray:
-    """Shingles in at least ``least`` of about ``sample`` different texts; at most a few hundred thousand."""
+def common_shingles(texts: DataFrame, width: int, total: int, least: int = 5) -> np.ndarray:
+    """Shingles that many texts hold, counted over all texts; at most ``COMMON_SHARE`` of them.
 
-    def work(batch: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"shingle": np.concatenate([np.empty(0, np.uint64), *(shingle_set(text, width) for text in batch["text"])]).view(np.int64)})
+    A shingle is common if at least ``least`` texts hold it and it is one in
+    ``COMMON_SHARE`` of the ``total`` shingles of all texts.  Each task reports
+    only shingles that repeat and have this share among the texts it counts at
+    once, so the many rare ones are never shuffled.
+    """
 
-    some = texts.select("text").where(F.pmod(F.xxhash64("text"), F.lit(max(1, rows // sample))) == 0).distinct()
-    counts = some.mapInPandas(per_batch(lambda: work), "shingle long").groupBy("shingle").count()
-    found = counts.where(F.col("count") >= least).select("shingle").toPandas()["shingle"]
+    def count(sets: list[np.ndarray]) -> pd.DataFrame:
+        found, held = np.unique(np.concatenate([np.empty(0, np.uint64), *sets]), return_counts=True)
+        often = held >= max(2, held.sum() / COMMON_SHARE)
+        return pd.DataFrame({"shingle": found[often].view(np.int64), "held": held[often]})
+
+    def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sets, size = [], 0
+        for batch in batches:
+            for text in batch["text"].unique():
+                sets.append(shingle_set(text, width))
+                size += len(sets[-1])
+                if size >= COUNTED_AT_ONCE:
+                    yield count(sets)
+                    sets, size = [], 0
+        yield count(sets)
+
+    counts = texts.select("text").mapInPandas(work, "shingle long, held long").groupBy("shingle").agg(F.sum("held").alias("held"))
+    found = counts.where(F.col("held") >= max(least, total / COMMON_SHARE)).select("shingle").toPandas()["shingle"]
     return np.sort(found.to_numpy(np.int64).view(np.uint64))
 
 
@@ -289,9 +310,9 @@ def similar_texts(
     keyed = texts.withColumn("row_key", F.xxhash64("doc_id", "text"))
     sets = stored(keyed.mapInPandas(_describe(width), f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, row_key long, n_shingles long, set_id long"), "shingle-sets")
 
-    rows, total = sets.agg(F.count("*"), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
+    total = sets.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
     parts = max(1, min(1 << 17, 4 * most_different(total, similarity) // KEYS_PER_PART))
-    by_part = texts.select("text").mapInPandas(_keys_by_part(width, similarity, parts, common_shingles(texts, width, rows)), "part long, keys binary, ids binary, sizes binary, links binary")
+    by_part = texts.select("text").mapInPandas(_keys_by_part(width, similarity, parts, common_shingles(texts, width, total)), "part long, keys binary, ids binary, sizes binary, links binary")
     clusters = components(by_part.groupBy("part").applyInPandas(_links_of_part, "a long, b long"))
     clusters = stored(clusters.withColumnRenamed("component", "cluster"), "clusters")
 

@@ -11,7 +11,7 @@ import pytest
 
 from gapwatch.llm.components import components, smallest_reachable
 from gapwatch.llm.exact_dedup import exact_duplicates
-from gapwatch.llm.jaccard_join import _keys_by_part, _links_of_part, chunk_keys, similar_texts
+from gapwatch.llm.jaccard_join import _keys_by_part, _links_of_part, chunk_keys, common_shingles, similar_texts
 from gapwatch.llm.shingles import shingle_set
 from tests.llm.rows import documents, invented, odd_texts
 
@@ -92,6 +92,14 @@ def test_texts_of_common_shingles_only_meet_just_their_own_copies():
     assert not any(set.union(*a) & set.union(*b) for a, b in combinations(keys, 2))
 
 
+def test_common_shingles_are_counted_over_all_texts(spark):
+    lines = [f"license {k} applies to all" for k in range(40)]
+    texts = [(i, f"{lines[i // 12]} n{i}" if i < 480 else f"only {i}") for i in range(24_000)]
+    total = sum(len(shingle_set(text, 5)) for _, text in texts)
+    found = common_shingles(documents(spark, texts), 5, total)
+    assert found.tolist() == sorted(int(shingle_set(line, 5)[0]) for line in lines)
+
+
 @pytest.mark.parametrize("links_per_task", [30, 1000])
 def test_components_of_a_long_chain_and_a_star(spark, links_per_task):
     links = [(k, k + 1) for k in range(40)] + [(100, 100 + k) for k in range(1, 200)] + [(7, 7)]
