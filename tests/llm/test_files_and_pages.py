@@ -136,7 +136,7 @@ def test_notices_around_marked_articles_are_known_on_other_pages(spark):
     pages = [(k, f"http://a.org/{k}", f"<article>{invented(k, 30)} {notice}</article><footer>{notice}</footer>") for k in range(5)]
     pages.append((9, "http://a.org/9", f"<p>{invented(9, 30)}</p><div>{notice}</div>"))
     found = {row["page_id"]: row["text"] for row in main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
-    assert found == {**{k: f"{invented(k, 30)} {notice}" for k in range(5)}, 9: invented(9, 30)}
+    assert found == {k: invented(k, 30) for k in (*range(5), 9)}
 
 
 @pytest.mark.parametrize(
@@ -187,6 +187,15 @@ def test_copies_and_quotes_on_a_host_keep_their_text(spark):
     assert found == {**texts, 10: texts[0], 11: texts[0]}
 
 
+def test_notices_inside_marked_articles_are_removed_but_copied_articles_stay(spark):
+    notice = "all rights to this page are reserved by its owner"
+    own, copies = [invented(k, 30) for k in range(6)], [f"{invented(9, 30)} version {k}" for k in range(6)]
+    pages = [(k, f"http://a.org/{k}", f"<article><p>{text}</p><p>{notice}</p></article>") for k, text in enumerate(own)]
+    pages += [(k, f"http://b.org/{k}", f"<article><p>{text}</p></article>") for k, text in enumerate(copies, 10)]
+    found = {row["page_id"]: row["text"] for row in main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found == dict(enumerate(own)) | dict(enumerate(copies, 10))
+
+
 def test_repeated_text_is_found_across_the_groups_of_a_large_host(spark):
     notice = "all rights to this page are reserved by its owner"
     texts = {k: invented(k, 30) for k in range(12)}
