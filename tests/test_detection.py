@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
-from gapwatch.plans import detection
-from tests.helpers import assert_matches_sql
+from gapwatch.operators import gaps
+from gapwatch.plans import consumer, detection
+from gapwatch.sources import tables
+from tests.helpers import assert_matches_sql, spark_rows
 
 CASES = [
     ("flagged_ips", detection.flagged_ips, detection.FLAGGED_IPS_SQL),
@@ -24,3 +29,21 @@ CASES = [
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_expected_sql(spark, tables_dir, name, job, sql):
     assert_matches_sql(job(spark, tables_dir), sql, tables_dir)
+
+
+def test_many_requests_are_dealt_to_more_tasks(spark):
+    start = dt.datetime(2024, 3, 4, tzinfo=dt.timezone.utc)
+    rows = [("a.log", f"10.0.0.{k % 40}", start + dt.timedelta(seconds=k * k % 977)) for k in range(400)]
+    requests = spark.createDataFrame(rows, "file_name string, ip_address string, event_ts timestamp")
+    with tables.session_conf(spark, "spark.sql.shuffle.partitions", "1"):
+        found = gaps.violations_per_file_ip(requests, tasks=5)
+        assert found.select(F.spark_partition_id()).distinct().count() > 1
+        assert spark_rows(found) == spark_rows(gaps.violations_per_file_ip(requests))
+
+
+def test_the_log_batch_job_uses_more_tasks_for_more_lines(spark, tables_dir, monkeypatch):
+    used, count = [], gaps.violations_per_file_ip
+    monkeypatch.setattr(gaps, "violations_per_file_ip", lambda requests, threshold, tasks=None: used.append(tasks) or count(requests, threshold, tasks))
+    monkeypatch.setattr(consumer, "REQUESTS_PER_TASK", 1000)
+    assert_matches_sql(consumer.batch_log_gap_flags(spark, tables_dir), consumer.BATCH_LOG_GAP_FLAGS_SQL, tables_dir)
+    assert used[0] > 1
