@@ -1,6 +1,7 @@
 """Merging the stored batches of a detector's history.
 
-Every step stores its requests in partitions of their own, one per log file.
+Every step stores its requests in partitions of their own, one per log file;
+small batches loaded together may share them.
 A merge writes all rows of the batches so far under one new batch id, and then appends one
 row to the table of merges.  That row is the switch: from then on readers
 take the merged partitions and later batches.  A merge that stops before the switch
@@ -55,8 +56,8 @@ def _drop_merged(spark: SparkSession, state: increment.DetectorState, merge_id:
     merged = []
     for row in spark.sql(f"SHOW PARTITIONS {state.history.qualified}").toLocalIterator():
         values = dict(part.split("=", 1) for part in row["partition"].split("/"))
-        batch_id = int(values["batch_id"])
-        if batch_id <= merged_through and batch_id != merge_id:
-            merged.append(TB.partition_spec({"file_key": unquote(values["file_key"]), "batch_id": batch_id}))
+        last_batch = int(values["last_batch"])
+        if last_batch <= merged_through and last_batch != merge_id:
+            merged.append(TB.partition_spec({"file_key": unquote(values["file_key"]), "last_batch": last_batch}))
     for start in range(0, len(merged), PARTITIONS_PER_STATEMENT):
         spark.sql(f"ALTER TABLE {state.history.qualified} DROP IF EXISTS {', '.join(merged[start : start + PARTITIONS_PER_STATEMENT])}")
