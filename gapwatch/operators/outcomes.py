@@ -58,17 +58,19 @@ def attack_impact(records: DataFrame, factor: int = 3, flood_above: int = 20) ->
     clients_before, clients_lost (clients from before with no request in the
     file since the episode began).  Before means as many minutes as the
     episode has.  Ordinary clients never send more than ``flood_above``
-    requests in a minute.  ``records`` are access records and are read
-    several times, so they should be stored.
+    requests in a minute.
 
-    Episodes are spread into their minutes and meet requests that are already
-    counted per file, minute and client.
+    ``records`` are access records.  They are read once and counted per file,
+    minute and client; episodes, floods and the impact are worked out from
+    these counts.
     """
-    episodes = materialize(overload_episodes(records, factor).select("file_name", "episode_start", "minutes"))
-    flooding = flood_windows(records, flood_above).select("ip_address").distinct()
     failed = F.count_if(F.coalesce(F.col("status").between(500, 599), F.lit(False)))
     minute = F.floor(F.unix_seconds("event_ts") / 60).alias("minute")
-    sent = materialize(records.groupBy("file_name", "ip_address", minute).agg(F.count("*").alias("n"), failed.alias("failed")).join(flooding, "ip_address", "left_anti"))
+    counted = records.groupBy("file_name", "ip_address", minute).agg(F.count("*").alias("n"), failed.alias("failed"))
+    counted = materialize(counted.withColumn("event_ts", F.timestamp_seconds(F.col("minute") * 60)))
+    episodes = materialize(overload_episodes(counted, factor, "n").select("file_name", "episode_start", "minutes"))
+    flooding = flood_windows(counted, flood_above, "n").select("ip_address").distinct()
+    sent = counted.drop("event_ts").join(flooding, "ip_address", "left_anti")
 
     start = F.floor(F.unix_seconds("episode_start") / 60)
     around = episodes.select("file_name", "episode_start", start.alias("start"), F.explode(F.sequence(start - F.col("minutes"), start + F.col("minutes") - 1)).alias("minute"))

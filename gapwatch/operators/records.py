@@ -9,8 +9,7 @@ from gapwatch.functions.logline import LINE_WHITESPACE, head_client, head_time_t
 from gapwatch.operators.parse import keep_where
 
 # What follows the time, once no escaped sign is left inside the quotes.
-DETAILS = r'^ "([^"]*)" (\d{3}) (\d{1,15}|-) "([^"]*)" "([^"]*)"'
-THREE_PARTS = r"^([^ ]+) ([^ ]+) ([^ ]+)\z"
+DETAILS = r'^ "[^"]*" \d{3} (?:\d{1,15}|-) "[^"]*" "[^"]*"'
 
 
 def _unless_dash(text: Column) -> Column:
@@ -27,7 +26,7 @@ def access_records(lines: DataFrame) -> DataFrame:
 
     Escaped signs are first replaced by as many plain ones.  The quotes that
     remain delimit the fields, and the fields are cut from the line itself at
-    the places found there.
+    the places found there.  Each line is matched once and then split.
     """
     heads = lines.select("file_name", "line_no", "value", request_head(F.col("value")).alias("head"))
     timed = heads.withColumn("event_ts", F.when(F.col("head") != "", head_time_to_utc(F.col("head"))))
@@ -36,9 +35,12 @@ def access_records(lines: DataFrame) -> DataFrame:
     parsed = keep_where(timed, ["file_name", "line_no"], F.col("event_ts").isNotNull(), [
         head_client(F.col("head")).alias("ip_address"), _unless_dash(user).alias("user_name"), "event_ts", rest.alias("rest")])
 
-    plain = F.regexp_replace("rest", r"(?s)\\.", "__")
+    plain = F.when(F.contains("rest", F.lit("\\")), F.regexp_replace("rest", r"(?s)\\.", "__")).otherwise(F.col("rest"))
     found = parsed.withColumn("plain", plain).withColumn("complete", F.col("plain").rlike(DETAILS))
-    request, status, size, referrer, agent = (F.regexp_extract("plain", DETAILS, k) for k in range(1, 6))
+    # A complete line splits into: space, request, status and size, referrer, space, agent, rest.
+    found = found.withColumn("parts", F.when(F.col("complete"), F.split("plain", '"', 7)))
+    request, numbers, referrer, agent = (F.coalesce(F.get("parts", F.lit(k)), F.lit("")) for k in (1, 2, 3, 5))
+    status, size = F.substring(numbers, 2, 3), F.substring_index(F.substring_index(numbers, " ", 3), " ", -1)
     after_request = F.length(request) + 5
     after_size = after_request + 4 + F.length(size) + 2
     after_referrer = after_size + F.length(referrer) + 3
@@ -50,9 +52,10 @@ def access_records(lines: DataFrame) -> DataFrame:
         F.when(F.col("complete"), _unless_dash(F.substring("rest", after_size, F.length(referrer)))).alias("referrer"),
         F.when(F.col("complete"), _unless_dash(F.substring("rest", after_referrer, F.length(agent)))).alias("agent"),
     )
-    whole = F.col("complete") & F.col("request").rlike(THREE_PARTS)
-    parts = [F.when(whole, F.regexp_extract("request", THREE_PARTS, k)).alias(name) for k, name in enumerate(("method", "path", "protocol"), start=1)]
-    return details.select("file_name", "line_no", "ip_address", "user_name", "event_ts", *parts, "status", "bytes", "referrer", "agent").distinct()
+    words = F.col("words")
+    whole = F.col("complete") & (F.size(words) == 3) & ~F.array_contains(words, "")
+    parts = [F.when(whole, F.get(words, F.lit(k))).alias(name) for k, name in enumerate(("method", "path", "protocol"))]
+    return details.withColumn("words", F.split("request", " ")).select("file_name", "line_no", "ip_address", "user_name", "event_ts", *parts, "status", "bytes", "referrer", "agent").distinct()
 
 
 def flag_evidence(flagged: DataFrame, records: DataFrame) -> DataFrame:

@@ -25,10 +25,10 @@ def requests_per_minute(requests: DataFrame) -> DataFrame:
     )
 
 
-def flood_windows(requests: DataFrame, max_requests: int = 20) -> DataFrame:
+def flood_windows(requests: DataFrame, max_requests: int = 20, weight: str | None = None) -> DataFrame:
     """``(ip_address, minute_start, requests)`` where a client sent more than ``max_requests``
-    requests in one fixed UTC minute, over all files."""
-    counts = requests.groupBy("ip_address", _minute()).agg(F.count(F.lit(1)).alias("requests"))
+    requests in one fixed UTC minute, over all files.  With ``weight``, a row stands for that many requests."""
+    counts = requests.groupBy("ip_address", _minute()).agg(F.sum(weight or F.lit(1)).alias("requests"))
     return counts.where(F.col("requests") > max_requests)
 
 
@@ -91,15 +91,16 @@ def late_lines(requests: DataFrame, block_lines: int = 65536) -> DataFrame:
     )
 
 
-def overload_episodes(requests: DataFrame, factor: int = 3) -> DataFrame:
+def overload_episodes(requests: DataFrame, factor: int = 3, weight: str | None = None) -> DataFrame:
     """Unbroken runs of minutes in which a file has more than ``factor`` times its usual requests.
 
     The usual level is a file's requests divided by the minutes that have any.
     Columns: file_name, episode_start, minutes, requests, clients,
     top_client_requests.  Windows see one row per file and minute; clients
-    are counted from per-minute counts of the overloaded minutes only.
+    are counted from per-minute counts of the overloaded minutes only.  With
+    ``weight``, a row stands for that many requests of its minute.
     """
-    per_client = requests.groupBy("file_name", F.floor(F.unix_seconds("event_ts") / 60).alias("minute"), "ip_address").agg(F.count("*").alias("n"))
+    per_client = requests.groupBy("file_name", F.floor(F.unix_seconds("event_ts") / 60).alias("minute"), "ip_address").agg(F.sum(weight or F.lit(1)).alias("n"))
     per_minute = per_client.groupBy("file_name", "minute").agg(F.sum("n").alias("in_minute"))
     usual = per_minute.groupBy("file_name").agg(F.sum("in_minute").alias("total"), F.count("*").alias("active"))
     overloaded = per_minute.join(usual, "file_name").where(F.col("in_minute") * F.col("active") > factor * F.col("total"))

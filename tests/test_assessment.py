@@ -6,6 +6,7 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from gapwatch.operators import clients, delivery, outcomes
 from gapwatch.plans import assessment
@@ -91,3 +92,18 @@ def test_delivery_of_daily_logs(spark):
         ("Web-1", "03-01", 1, 2, 0, "unread"), ("web-1", "03-04", 1, 6, 6, "complete"), ("web-1", "03-05", 0, 0, 0, "missing"), ("web-1", "03-06", 2, 8, 3, "incomplete"),
         ("web-1", "03-07", 1, 9, 0, "unread"),
     ]
+
+
+def test_attack_impact_reads_each_record_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(name):
+        read.add(1)
+        return name
+
+    ids = spark.range(300).withColumn("minute", F.when(F.col("id") < 200, 0).otherwise(F.col("id")))
+    rows = ids.select(counted.asNondeterministic()(F.lit("f")).alias("file_name"), F.concat(F.lit("10.0.0."), "id").alias("ip_address"),
+                      F.timestamp_seconds(F.col("minute") * 60).alias("event_ts"), F.lit(500).alias("status"))
+    assert [tuple(row)[2:] for row in outcomes.attack_impact(rows).collect()] == [(1, 0, 200, 0, 200, 0, 0)]
+    assert read.value == 300
