@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gapwatch.operators import history, messages, networks, records, traffic
+from gapwatch.operators import history, messages, networks, parse, records, traffic
 from gapwatch.plans.detection import REQUESTS_SQL, access_lines, requests
 from gapwatch.plans.messaging import DECODED_REQUESTS_SQL, wire_messages
 from gapwatch.plans.state import MERGE_FLAGGED_SQL, merge_flagged
@@ -20,6 +21,9 @@ RECORD = T.StructType([
     T.StructField("bytes", T.LongType()), T.StructField("referrer", T.StringType()), T.StructField("agent", T.StringType()),
 ])
 
+REQUESTS_PER_TASK = 250_000
+MESSAGE_BYTES_PER_REQUEST = 100
+
 
 def access_log_records(spark: SparkSession, folder: str) -> DataFrame:
     """Write every parsed log line as a structured record to a table; returns the table."""
@@ -47,8 +51,15 @@ def flagged_networks(spark: SparkSession, folder: str) -> DataFrame:
 def history_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """How many source requests are stored, missing or stored too often, per log file."""
     columns = ["ip_address", "event_ts", "file_name"]
-    sources = requests(spark, folder).select(columns).unionAll(messages.unpack_messages(wire_messages(spark, folder)).select(columns))
-    return history.reconcile(sources, read_table(spark, folder, "request_history"))
+    lines, sent, stored = access_lines(spark, folder), wire_messages(spark, folder), read_table(spark, folder, "request_history")
+    in_messages = sent.agg(F.coalesce(F.sum(F.octet_length("value")), F.lit(0))).first()[0] // MESSAGE_BYTES_PER_REQUEST
+    tasks = (lines.count() + in_messages + stored.count()) // REQUESTS_PER_TASK + 1
+    if tasks <= int(spark.conf.get("spark.sql.shuffle.partitions")):
+        tasks = None
+    else:
+        sent = sent.repartition(tasks, *messages.POSITION)
+    sources = parse.parse_requests(lines, tasks=tasks).select(columns).unionAll(messages.unpack_messages(sent).select(columns))
+    return history.reconcile(sources, stored, tasks)
 
 
 # DuckDB statements of the expected results.

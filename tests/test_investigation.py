@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from gapwatch.operators import audit, events, history, messages, networks, records, traffic
+from gapwatch.plans import investigation
 from tests.helpers import spark_rows
 
 LINES = "file_name string, line_no long, value string"
@@ -97,3 +98,12 @@ def test_each_message_is_parsed_once_and_repeated_extra_keys_are_ignored(spark):
     control = spark.createDataFrame([(events.LOAD_EVENT_TOPIC, 0, 1, "{}")], "topic string, partition int, offset long, value string")
     for frame in (events.load_event_encode(control), events.json_fields_lenient(control), messages.unpack_messages(wire)):
         assert frame._jdf.queryExecution().optimizedPlan().toString().lower().count("parsejson") == 1
+
+
+def test_reconciliation_by_more_tasks_gives_the_same_rows(spark, odd, monkeypatch):
+    expected = spark_rows(investigation.history_reconciliation(spark, odd))
+    monkeypatch.setattr(investigation, "REQUESTS_PER_TASK", 1000)
+    dealt, reconcile = [], history.reconcile
+    monkeypatch.setattr(history, "reconcile", lambda sources, stored, tasks: dealt.append(tasks) or reconcile(sources, stored, tasks))
+    assert spark_rows(investigation.history_reconciliation(spark, odd)) == expected
+    assert dealt[0] > 8
